@@ -1,6 +1,6 @@
 from __future__ import annotations
 
-from conftest import assert_same_rows, duck_rows, spark_rows
+from rowcheck import assert_same_rows, duck_rows, spark_rows
 
 from tillroll.plans import cleaning
 

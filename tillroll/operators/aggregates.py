@@ -50,14 +50,19 @@ def cast_ids(df: DataFrame, columns=ID_COLUMNS, type_name: str = "bigint") -> Da
     return df.withColumns(present) if present else df
 
 
+def weekly_sums(dated_lines: DataFrame) -> DataFrame:
+    """Weekly sums of lines that already carry their ``fsclwk_id``."""
+    grouped = sum_by(require(dated_lines), WEEKLY_SALES_GRAIN)
+    return cast_ids(grouped).select(*WEEKLY_SALES_GRAIN, *[f"total_{m}" for m in SALES_MEASURES])
+
+
 def weekly_sales(lines: DataFrame, calendar: DataFrame) -> DataFrame:
     """Weekly units, dollars and discount per site, SKU, week, price substate and type.
 
     ``lines`` are staged lines (see :func:`tillroll.operators.cleaning.staged_lines`).
     """
     lines = lines.filter(all_not_null(("pos_site_id", "sku_id", "price_substate_id", "fscldt_id")))
-    grouped = sum_by(qualifying_lines(lines, calendar), WEEKLY_SALES_GRAIN)
-    return cast_ids(grouped).select(*WEEKLY_SALES_GRAIN, *[f"total_{m}" for m in SALES_MEASURES])
+    return weekly_sums(with_calendar(lines, calendar))
 
 
 def affected_weeks(lines: DataFrame, calendar: DataFrame, keep_null: bool = False) -> DataFrame:

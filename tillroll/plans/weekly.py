@@ -6,21 +6,38 @@ Each function taking ``(spark, data_dir)`` reads the Parquet tables in
 
 from __future__ import annotations
 
+import datetime as _dt
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillroll.operators.aggregates import affected_weeks, exact_sum, weekly_sales as weekly_sales_of
+from tillroll.operators.aggregates import affected_weeks, exact_sum, stamp, weekly_sales as weekly_sales_of, weekly_sums
 from tillroll.operators.cleaning import drop_null_keys, staged_lines
-from tillroll.session import ensure_utc, read_table
+from tillroll.operators.joins import rows_not_in
+from tillroll.plans.publish import current_path, publish, read_current
+from tillroll.session import (
+    DEFAULT_BROADCAST_ROWS,
+    checked_broadcast,
+    ensure_utc,
+    new_work_dir,
+    read_table,
+    row_count_at_most,
+)
+from tillroll.specs import MVIEW_WEEKLY_SALES, SALES_MEASURES, WEEKLY_SALES_GRAIN
 
-# Reference SQL (DuckDB) for the weekly sales aggregate over staged lines and the calendar.
-WEEKLY_SALES_SQL = """
+WEEKLY_SALES_COLUMNS = list(WEEKLY_SALES_GRAIN) + [f"total_{m}" for m in SALES_MEASURES]
+WEEKLY_SALES_TYPES = {c.name: c.type for c in MVIEW_WEEKLY_SALES.columns if c.name in WEEKLY_SALES_COLUMNS}
+WEEKLY_SALES_SCHEMA = ", ".join(f"{c} {WEEKLY_SALES_TYPES[c]}" for c in WEEKLY_SALES_COLUMNS)
+
+def weekly_sales_sql(source: str) -> str:
+    """Reference SQL (DuckDB) for the weekly sales aggregate over the lines of ``source``."""
+    return f"""
 SELECT f.pos_site_id, f.sku_id, c.fsclwk_id, f.price_substate_id,
        coalesce(f.type, 'UNKNOWN') AS type,
        CAST(SUM(f.sales_units) AS DECIMAL(18,2)) AS total_sales_units,
        CAST(SUM(f.sales_dollars) AS DECIMAL(18,2)) AS total_sales_dollars,
        CAST(SUM(f.discount_dollars) AS DECIMAL(18,2)) AS total_discount_dollars
-FROM fact_transactions f
+FROM {source} f
 JOIN hier_clnd c ON f.fscldt_id = c.fscldt_id
 WHERE f.order_id IS NOT NULL AND f.line_id IS NOT NULL
   AND f.pos_site_id IS NOT NULL AND f.sku_id IS NOT NULL
@@ -28,6 +45,25 @@ WHERE f.order_id IS NOT NULL AND f.line_id IS NOT NULL
 GROUP BY 1, 2, 3, 4, 5
 """
 
+
+# Reference SQL (DuckDB) for the weekly sales aggregate over staged lines and the calendar.
+WEEKLY_SALES_SQL = weekly_sales_sql("fact_transactions")
+
+# Reference SQL (DuckDB) for the weekly aggregate over staged lines plus the batch.
+WEEKLY_SALES_WITH_BATCH_SQL = weekly_sales_sql(
+    "(SELECT * FROM fact_transactions UNION ALL SELECT * FROM transactions_batch)"
+)
+
+# Reference SQL (DuckDB) for the warehouse-script refresh, without the run-time stamp.
+REFRESH_WEEKLY_SALES_TOTALS_SQL = f"""
+WITH weeks AS (
+  SELECT DISTINCT c.fsclwk_id FROM transactions_batch b JOIN hier_clnd c ON b.fscldt_id = c.fscldt_id
+  WHERE b.order_id IS NOT NULL AND b.line_id IS NOT NULL AND c.fsclwk_id IS NOT NULL)
+SELECT * FROM ({WEEKLY_SALES_SQL}) cur WHERE fsclwk_id NOT IN (SELECT fsclwk_id FROM weeks)
+UNION ALL
+SELECT * FROM ({weekly_sales_sql("transactions_batch")}) fresh
+"""
+
 # Reference SQL (DuckDB) for the fiscal weeks a batch of lines touches.
 AFFECTED_WEEKS_SQL = """
 SELECT DISTINCT c.fsclwk_id
@@ -75,3 +111,217 @@ def weekly_sales_control_totals(spark: SparkSession, data_dir: str) -> DataFrame
         exact_sum("total_discount_dollars", "discount"),
     )
     return totals.select(staged_rows.cast("bigint").alias("staged_rows"), "*")
+
+
+# ---------------------------------------------------------------------------
+# The published aggregate: build, refresh, incremental refresh and backfill.
+# ---------------------------------------------------------------------------
+
+AGGREGATE_COLUMNS = MVIEW_WEEKLY_SALES.column_names
+AGGREGATE_TYPES = {c.name: c.type for c in MVIEW_WEEKLY_SALES.columns}
+AGGREGATE_SELECT = ", ".join(f"CAST(`{c.name}` AS {c.type}) AS `{c.name}`" for c in MVIEW_WEEKLY_SALES.columns)
+
+
+def utc_now() -> _dt.datetime:
+    """Current UTC wall-clock time, microsecond precision."""
+    return _dt.datetime.now(_dt.timezone.utc).replace(tzinfo=None)
+
+
+def later_than(t0: _dt.datetime) -> _dt.datetime:
+    """A run time strictly after ``t0``."""
+    return max(utc_now(), t0 + _dt.timedelta(microseconds=1))
+
+
+def build_aggregate(lines: DataFrame, calendar: DataFrame, at) -> DataFrame:
+    """Rows of the aggregate table: weekly sums of ``lines`` stamped with ``at``."""
+    return stamp(weekly_sales_of(lines, calendar), at).select(*AGGREGATE_COLUMNS)
+
+
+def lines_in_weeks(lines: DataFrame, calendar: DataFrame, weeks: DataFrame) -> DataFrame:
+    """Lines whose business day falls in one of ``weeks``.
+
+    The weeks are turned into their business days through the (small)
+    calendar, and lines are filtered by day before any join.  The day set is
+    bounded by the calendar, so it is broadcast after a size check.
+    """
+    days = calendar.select("fscldt_id", "fsclwk_id").join(weeks, "fsclwk_id", "left_semi").select("fscldt_id").distinct()
+    return lines.join(checked_broadcast(days), "fscldt_id", "left_semi")
+
+
+def refresh_aggregate(current: DataFrame, staged: DataFrame, calendar: DataFrame, at, changed: DataFrame | None = None) -> DataFrame:
+    """Replace the weeks touched by ``changed`` (default: all of ``staged``).
+
+    Rows of untouched weeks are kept with their ``last_updated``; the touched
+    weeks are recomputed from ``staged`` (restricted to those weeks) and
+    stamped with ``at``.  A touched week whose lines all fail the NULL filters
+    ends up empty, because weeks are taken before those filters.
+    """
+    weeks = affected_weeks(changed if changed is not None else staged, calendar)
+    kept = rows_not_in(current, weeks)
+    fresh = build_aggregate(lines_in_weeks(staged, calendar, weeks), calendar, at)
+    return kept.select(*AGGREGATE_COLUMNS).unionByName(fresh)
+
+
+class WeeklySalesTable:
+    """The weekly sales aggregate, published atomically in versions under ``root``.
+
+    ``view`` is the catalog name readers use; it is repointed at each publish.
+    """
+
+    def __init__(self, spark: SparkSession, root: str, view: str = "default.mview_weekly_sales"):
+        self.spark = spark
+        self.root = root
+        self.view = view
+
+    def create_if_absent(self) -> None:
+        """Create the table (an empty first version) when nothing was published yet."""
+        if current_path(self.spark, self.root) is None:
+            empty = self.spark.createDataFrame([], MVIEW_WEEKLY_SALES.schema())
+            publish(self.spark, empty, self.root, ("fsclwk_id",))
+            typed_nulls = ", ".join(f"CAST(NULL AS {c.type}) AS `{c.name}`" for c in MVIEW_WEEKLY_SALES.columns)
+            self.spark.sql(f"CREATE OR REPLACE VIEW {self.view} AS SELECT {typed_nulls} WHERE false")
+
+    def publish(self, df: DataFrame) -> str:
+        return publish(self.spark, df.select(*AGGREGATE_COLUMNS), self.root, ("fsclwk_id",), self.view, AGGREGATE_SELECT)
+
+    def current(self) -> DataFrame:
+        df = read_current(self.spark, self.root, AGGREGATE_COLUMNS, AGGREGATE_TYPES, MVIEW_WEEKLY_SALES.schema())
+        if df is None:
+            raise RuntimeError(f"nothing published under {self.root}")
+        return df
+
+
+def build_weekly_sales_table(spark: SparkSession, table: WeeklySalesTable, lines: DataFrame, calendar: DataFrame, at) -> DataFrame:
+    """Initial load: create the table if absent and publish the full aggregate (a rerun replaces it)."""
+    ensure_utc(spark)
+    table.create_if_absent()
+    table.publish(build_aggregate(lines, calendar, at))
+    return table.current()
+
+
+def build_weekly_sales(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Initial load of the weekly sales aggregate, stamped with the run time."""
+    table = WeeklySalesTable(spark, new_work_dir(spark, "mview_weekly_sales"))
+    lines = staged_lines(read_table(spark, data_dir, "fact_transactions"))
+    return build_weekly_sales_table(spark, table, lines, read_table(spark, data_dir, "hier_clnd"), utc_now())
+
+
+def refresh_weekly_sales(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Refresh as the warehouse script does, with only the batch staged.
+
+    The current aggregate is built from the staged history at ``t0``; then the
+    weeks the batch touches are deleted and replaced by the batch's own weekly
+    sums at ``t1``, in one publish.
+    """
+    ensure_utc(spark)
+    calendar = read_table(spark, data_dir, "hier_clnd")
+    table = WeeklySalesTable(spark, new_work_dir(spark, "mview_weekly_sales"))
+    t0 = utc_now()
+    build_weekly_sales_table(spark, table, staged_lines(read_table(spark, data_dir, "fact_transactions")), calendar, t0)
+    batch = staged_lines(read_table(spark, data_dir, "transactions_batch"))
+    table.publish(refresh_aggregate(table.current(), batch, calendar, later_than(t0)))
+    return table.current()
+
+
+def append_to_staging(spark: SparkSession, root: str, rows: DataFrame) -> str:
+    """Append rows to the staged order lines kept under ``root`` (new files, one commit)."""
+    path = f"{root.rstrip('/')}/fact_transactions"
+    rows.write.mode("append").parquet(path)
+    return path
+
+
+def incremental_refresh_table(
+    spark: SparkSession, table: WeeklySalesTable, staging: DataFrame, batch: DataFrame, calendar: DataFrame, at
+) -> DataFrame:
+    """Recompute from full staging only the weeks ``batch`` touches; publish atomically."""
+    table.publish(refresh_aggregate(table.current(), staged_lines(staging), calendar, at, changed=staged_lines(batch)))
+    return table.current()
+
+
+def incremental_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Scheduled, rerunnable refresh after a new batch is appended to staging."""
+    ensure_utc(spark)
+    calendar = read_table(spark, data_dir, "hier_clnd")
+    work = new_work_dir(spark, "incremental")
+    table = WeeklySalesTable(spark, f"{work}/mview_weekly_sales")
+    fact = read_table(spark, data_dir, "fact_transactions")
+    staging_path = append_to_staging(spark, f"{work}/staging", fact)
+    t0 = utc_now()
+    build_weekly_sales_table(spark, table, staged_lines(spark.read.parquet(staging_path)), calendar, t0)
+    batch = read_table(spark, data_dir, "transactions_batch")
+    append_to_staging(spark, f"{work}/staging", batch)
+    staging = spark.read.parquet(staging_path)
+    return incremental_refresh_table(spark, table, staging, batch, calendar, later_than(t0))
+
+
+def backfill_weeks(
+    spark: SparkSession,
+    lines: DataFrame,
+    calendar: DataFrame,
+    root: str,
+    stop_after: int | None = None,
+) -> DataFrame:
+    """Rebuild the aggregate one fiscal week at a time, resumably.
+
+    Each week's rows are written to ``<root>/weeks/fsclwk_id=<w>/`` (a redo
+    overwrites a half-written week) and then recorded in ``<root>/progress``.
+    A rerun skips recorded weeks, so a stopped run resumes at the first
+    unfinished week.  Each week's job reads only that week's business days
+    (a pushed-down ``IN`` filter, pruned partitions on day-partitioned
+    staging).  ``stop_after`` stops after that many weeks (to test resuming).
+    Returns the finished weeks' rows.
+    """
+    ensure_utc(spark)
+    root = root.rstrip("/")
+    progress_path = f"{root}/progress"
+    done: set[int] = set()
+    try:
+        done = {r[0] for r in spark.read.parquet(progress_path).select("fsclwk_id").distinct().collect()}
+    except Exception as exc:
+        if "PATH_NOT_FOUND" not in str(exc) and "does not exist" not in str(exc):
+            raise
+    week_days = calendar.filter(F.col("fsclwk_id").isNotNull() & F.col("fscldt_id").isNotNull())
+    if not row_count_at_most(week_days, DEFAULT_BROADCAST_ROWS):
+        raise ValueError("calendar too large to plan a week-by-week backfill")
+    # Weeks without lines produce no rows, so only weeks the lines touch are planned.
+    touched = affected_weeks(lines, calendar)
+    plan: dict[int, list[int]] = {}
+    for r in week_days.join(touched, "fsclwk_id", "left_semi").select("fsclwk_id", "fscldt_id").distinct().collect():
+        plan.setdefault(int(r[0]), []).append(int(r[1]))
+    finished = 0
+    for week in sorted(plan):
+        if week in done:
+            continue
+        if stop_after is not None and finished >= stop_after:
+            break
+        week_lines = lines.filter(F.col("fscldt_id").isin(plan[week]))
+        # The week's calendar rows are a slice of a calendar already proven small.
+        week_cal = F.broadcast(week_days.filter(F.col("fsclwk_id") == week).select("fscldt_id", "fsclwk_id"))
+        rows = weekly_sums(week_lines.join(week_cal, "fscldt_id"))
+        rows.drop("fsclwk_id").write.mode("overwrite").parquet(f"{root}/weeks/fsclwk_id={week}")
+        spark.range(1).select(
+            F.lit(week).cast("bigint").alias("fsclwk_id"), F.lit(utc_now()).cast("timestamp_ntz").alias("finished_at")
+        ).write.mode("append").parquet(progress_path)
+        finished += 1
+    return backfilled_rows(spark, root)
+
+
+def backfilled_rows(spark: SparkSession, root: str) -> DataFrame:
+    """Rows of every finished week of a backfill under ``root``."""
+    root = root.rstrip("/")
+    cols = [c for c in WEEKLY_SALES_COLUMNS]
+    try:
+        finished = spark.read.parquet(f"{root}/progress").select("fsclwk_id").distinct()
+        rows = spark.read.option("basePath", f"{root}/weeks").parquet(f"{root}/weeks")
+    except Exception as exc:
+        if "PATH_NOT_FOUND" in str(exc) or "does not exist" in str(exc) or "UNABLE_TO_INFER_SCHEMA" in str(exc):
+            return spark.createDataFrame([], WEEKLY_SALES_SCHEMA)
+        raise
+    rows = rows.withColumn("fsclwk_id", F.col("fsclwk_id").cast("bigint")).join(checked_broadcast(finished), "fsclwk_id", "left_semi")
+    return rows.select(*[F.col(c).cast(WEEKLY_SALES_TYPES[c]).alias(c) for c in cols])
+
+
+def backfill_weeks_resumable(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Week-by-week rebuild of the weekly sales aggregate that resumes where it stopped."""
+    lines = staged_lines(read_table(spark, data_dir, "fact_transactions"))
+    return backfill_weeks(spark, lines, read_table(spark, data_dir, "hier_clnd"), new_work_dir(spark, "backfill"))
