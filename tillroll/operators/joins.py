@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillroll.session import DEFAULT_BROADCAST_ROWS, checked_broadcast
+from tillroll.session import DEFAULT_BROADCAST_ROWS, checked_broadcast, row_count_at_most
 
 
 def with_calendar(
@@ -62,3 +62,42 @@ def rows_not_in(target: DataFrame, keys: DataFrame, on: str = "fsclwk_id") -> Da
     An anti join, not ``NOT IN``: a NULL in ``keys`` must not empty the result.
     """
     return target.join(checked_broadcast(keys.select(on).distinct()), on, "left_anti")
+
+
+def sum_through_dimension(
+    lines: DataFrame,
+    dimension: DataFrame,
+    line_key: str,
+    dimension_key: str,
+    attributes: tuple[str, ...],
+    group: tuple[str, ...],
+    sums: dict[str, str],
+    count_as: str | None = None,
+    how: str = "left",
+    max_broadcast_rows: int = DEFAULT_BROADCAST_ROWS,
+) -> DataFrame:
+    """Sum line measures by ``group``, where ``group`` may use dimension ``attributes``.
+
+    ``sums`` maps output names to line columns.  When the dimension passes the
+    row-count check it is broadcast and joined to the raw lines (one shuffle,
+    for the final aggregate).  Otherwise lines are first pre-aggregated to
+    the dimension key and the other group columns, so only those partial sums
+    reach the sort-merge join, never the raw lines.  Both give the same rows;
+    sums stay exact and NULL when every value is NULL.
+    """
+    dim = dimension.select(F.col(dimension_key).alias("__dim_key"), *attributes).filter(F.col("__dim_key").isNotNull())
+    line_group = [c for c in group if c not in attributes]
+    if row_count_at_most(dim, max_broadcast_rows):
+        joined = lines.join(F.broadcast(dim), lines[line_key] == F.col("__dim_key"), how)
+        aggs = [F.sum(src).alias(out) for out, src in sums.items()]
+        if count_as:
+            aggs.append(F.count(F.lit(1)).alias(count_as))
+        return joined.groupBy(*group).agg(*aggs)
+    partial_aggs = [F.sum(src).alias(f"__p_{out}") for out, src in sums.items()]
+    partial_aggs.append(F.count(F.lit(1)).alias("__p_n"))
+    partial = lines.groupBy(*dict.fromkeys(line_group + [line_key])).agg(*partial_aggs)
+    joined = partial.join(dim, partial[line_key] == F.col("__dim_key"), how)
+    aggs = [F.sum(f"__p_{out}").alias(out) for out in sums]
+    if count_as:
+        aggs.append(F.sum("__p_n").alias(count_as))
+    return joined.groupBy(*group).agg(*aggs)
