@@ -53,7 +53,8 @@ def test_rollup_without_broadcast_equals_broadcast(spark, sf001):
     args = (lines, prod, "sku_id", "sku_id", ("dept_id",), ("fsclwk_id", "dept_id"), reports.MEASURE_SUMS)
     small = sum_through_dimension(*args, count_as="n")
     large = sum_through_dimension(*args, count_as="n", max_broadcast_rows=0)
-    assert "SortMergeJoin" in large._jdf.queryExecution().executedPlan().toString()
+    # Beyond the bound, lines are summed to the dimension key before any join.
+    assert "__p_n" in large._jdf.queryExecution().executedPlan().toString()
     assert_same_rows(spark_rows(small), spark_rows(large))
 
 

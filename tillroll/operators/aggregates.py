@@ -10,6 +10,8 @@ one row per task, never as a third of the data.
 
 from __future__ import annotations
 
+from decimal import Decimal
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -23,14 +25,28 @@ REQUIRED_GRAIN = ("pos_site_id", "sku_id", "fsclwk_id", "price_substate_id")
 ID_COLUMNS = ("pos_site_id", "sku_id", "fsclwk_id", "price_substate_id")
 
 
-def exact_sum(column: str, alias: str | None = None, type_name: str = TOTAL_TYPE) -> Column:
-    """Exact decimal sum over non-NULL values (NULL when all are NULL), stored as ``type_name``."""
-    return F.sum(column).cast(type_name).alias(alias or f"total_{column}")
+# Money and units are decimal(10,2): scale 2.
+MEASURE_SCALE = 2
+
+
+def exact_sum(column: str, alias: str | None = None, type_name: str = TOTAL_TYPE, scale: int | None = None) -> Column:
+    """Exact decimal sum over non-NULL values (NULL when all are NULL), stored as ``type_name``.
+
+    With ``scale`` (the input's decimal scale, at most 18 digits in all), the
+    sum runs over unscaled 64-bit integers instead of wide decimals, which
+    keeps the aggregation buffer a primitive long; the result is identical.
+    """
+    if scale is None:
+        total = F.sum(column)
+    else:
+        unscaled = F.sum((F.col(column) * (10**scale)).cast("bigint"))
+        total = unscaled.cast("decimal(38,0)") * F.lit(Decimal(1).scaleb(-scale))
+    return total.cast(type_name).alias(alias or f"total_{column}")
 
 
 def sum_by(df: DataFrame, keys: list[str] | tuple[str, ...], measures=SALES_MEASURES, prefix: str = "total_") -> DataFrame:
-    """``GROUP BY keys`` with one exact sum per measure, named ``prefix + measure``."""
-    return df.groupBy(*keys).agg(*[exact_sum(m, f"{prefix}{m}") for m in measures])
+    """``GROUP BY keys`` with one exact sum per (decimal(10,2)) measure, named ``prefix + measure``."""
+    return df.groupBy(*keys).agg(*[exact_sum(m, f"{prefix}{m}", scale=MEASURE_SCALE) for m in measures])
 
 
 def require(df: DataFrame, columns: tuple[str, ...] = REQUIRED_GRAIN) -> DataFrame:

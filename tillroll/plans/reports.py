@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from tillroll.functions.dates import day_key_to_date
 from tillroll.operators.aggregates import (
+    MEASURE_SCALE,
     TOTAL_TYPE,
     affected_weeks,
     exact_sum,
@@ -64,7 +65,7 @@ def _qualifying(spark: SparkSession, data_dir: str, columns: tuple[str, ...] = (
 
 
 def _totals(df: DataFrame, keys: list[str], count_as: str | None = None) -> DataFrame:
-    aggs = [exact_sum(m, f"total_{m}") for m in SALES_MEASURES]
+    aggs = [exact_sum(m, f"total_{m}", scale=MEASURE_SCALE) for m in SALES_MEASURES]
     if count_as:
         aggs.insert(0, F.count(F.lit(1)).alias(count_as))
     return df.groupBy(*keys).agg(*aggs)
