@@ -137,14 +137,24 @@ def build_aggregate(lines: DataFrame, calendar: DataFrame, at) -> DataFrame:
     return stamp(weekly_sales_of(lines, calendar), at).select(*AGGREGATE_COLUMNS)
 
 
+# Up to this many business days are pushed to the scan as a literal IN list.
+MAX_PUSHED_DAYS = 20_000
+
+
 def lines_in_weeks(lines: DataFrame, calendar: DataFrame, weeks: DataFrame) -> DataFrame:
     """Lines whose business day falls in one of ``weeks``.
 
     The weeks are turned into their business days through the (small)
-    calendar, and lines are filtered by day before any join.  The day set is
-    bounded by the calendar, so it is broadcast after a size check.
+    calendar.  A bounded day set becomes a literal ``IN`` filter on
+    ``fscldt_id`` that reaches the Parquet scan: row groups of other days are
+    skipped, and day-partitioned staging is pruned before any file is read.
+    A larger set falls back to a size-checked broadcast semi join.
     """
-    days = calendar.select("fscldt_id", "fsclwk_id").join(weeks, "fsclwk_id", "left_semi").select("fscldt_id").distinct()
+    days = calendar.select("fscldt_id", "fsclwk_id").join(weeks, "fsclwk_id", "left_semi").select("fscldt_id")
+    days = days.filter(F.col("fscldt_id").isNotNull()).distinct()
+    if row_count_at_most(days, MAX_PUSHED_DAYS):
+        day_list = sorted(r[0] for r in days.collect())
+        return lines.filter(F.col("fscldt_id").isin(day_list))
     return lines.join(checked_broadcast(days), "fscldt_id", "left_semi")
 
 
@@ -224,9 +234,13 @@ def refresh_weekly_sales(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def append_to_staging(spark: SparkSession, root: str, rows: DataFrame) -> str:
-    """Append rows to the staged order lines kept under ``root`` (new files, one commit)."""
+    """Append rows to the staged order lines kept under ``root`` (new files, one commit).
+
+    Each new file is sorted by business day, so Parquet min/max statistics let
+    a refresh skip the row groups of untouched days.
+    """
     path = f"{root.rstrip('/')}/fact_transactions"
-    rows.write.mode("append").parquet(path)
+    rows.sortWithinPartitions("fscldt_id").write.mode("append").parquet(path)
     return path
 
 

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 # A dimension side is broadcast only when it has at most this many rows; larger
 # sides are left to the planner (sort-merge join, with AQE skew splitting).
-DEFAULT_BROADCAST_ROWS = 2_000_000
+DEFAULT_BROADCAST_ROWS = 1_000_000
 
 
 def ensure_utc(spark: SparkSession) -> None:
