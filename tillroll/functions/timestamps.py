@@ -27,18 +27,18 @@ def replace_date_time_separator(text: Column) -> Column:
 
 
 def parse_posting_time(text: Column | str) -> Column:
-    """Parse posting-time text into a UTC ``timestamp_ntz``; NULL when invalid."""
+    """Parse posting-time text into a UTC ``timestamp_ntz``; NULL when invalid.
+
+    One regular expression validates the text; after that every part sits at
+    a known position (date 1-10, time from 12, an optional zone at the end),
+    so the rest is plain substring work.
+    """
     text = F.col(text) if isinstance(text, str) else text
-    valid = text.rlike(POSTING_TIME_PATTERN)
-    wall = F.concat_ws(
-        " ",
-        F.regexp_extract(text, POSTING_TIME_PATTERN, 1),
-        F.regexp_extract(text, POSTING_TIME_PATTERN, 2),
-    )
-    zone = F.regexp_extract(text, POSTING_TIME_PATTERN, 3)
-    sign = F.when(F.substring(zone, 1, 1) == "-", F.lit(-1)).otherwise(F.lit(1))
-    offset_seconds = F.when((zone == "") | (zone == "Z"), F.lit(0)).otherwise(
-        sign * (F.substring(zone, 2, 2).cast("int") * 3600 + F.substring(zone, 5, 2).cast("int") * 60)
-    )
+    n = F.length(text)
+    has_offset = F.substring(text, -6, 1).isin("+", "-") & (n >= 25)
+    zone_len = F.when(text.endswith("Z"), 1).when(has_offset, 6).otherwise(0)
+    wall = F.concat(F.substring(text, 1, 10), F.lit(" "), text.substr(F.lit(12), n - 11 - zone_len))
+    sign = F.when(F.substring(text, -6, 1) == "-", F.lit(-1)).otherwise(F.lit(1))
+    offset_seconds = F.when(has_offset, sign * (F.substring(text, -5, 2).cast("int") * 3600 + F.substring(text, -2, 2).cast("int") * 60)).otherwise(0)
     utc = F.timestamp_add("SECOND", -offset_seconds, wall.try_cast("timestamp_ntz"))
-    return F.when(valid, utc)
+    return F.when(text.rlike(POSTING_TIME_PATTERN), utc)
