@@ -10,39 +10,39 @@ CLEAN_TYPES = [
 ]
 
 
-def test_clean_transactions_matches_reference_sql(spark, sf001):
+def test_clean_transactions_matches_duckdb_sql(spark, sf001):
     df = cleaning.clean_transactions(spark, sf001)
     assert [f.dataType.simpleString() for f in df.schema.fields] == CLEAN_TYPES
     assert_same_rows(spark_rows(df), duck_rows(sf001, cleaning.CLEAN_TRANSACTIONS_SQL))
 
 
-def test_clean_transactions_typed_matches_reference_sql(spark, sf001):
+def test_clean_transactions_typed_matches_duckdb_sql(spark, sf001):
     df = cleaning.clean_transactions_typed(spark, sf001)
     assert_same_rows(spark_rows(df), duck_rows(sf001, cleaning.CLEAN_TRANSACTIONS_TYPED_SQL))
 
 
-def test_normalize_timestamp_matches_reference_sql(spark, sf001):
+def test_normalize_timestamp_matches_duckdb_sql(spark, sf001):
     df = cleaning.normalize_timestamp(spark, sf001)
     assert df.columns == ["order_id", "line_id", "dt_text", "dt"]
     assert_same_rows(spark_rows(df), duck_rows(sf001, cleaning.NORMALIZE_TIMESTAMP_SQL))
 
 
-def test_dedupe_matches_reference_sql(spark, sf001):
+def test_dedupe_matches_duckdb_sql(spark, sf001):
     df = cleaning.dedupe_transactions(spark, sf001)
     assert_same_rows(spark_rows(df), duck_rows(sf001, cleaning.DEDUPE_TRANSACTIONS_SQL))
 
 
-def test_preview_matches_reference_sql(spark, sf001):
+def test_preview_matches_duckdb_sql(spark, sf001):
     df = cleaning.preview_transactions(spark, sf001)
     assert_same_rows(spark_rows(df), duck_rows(sf001, cleaning.PREVIEW_TRANSACTIONS_SQL))
 
 
-def test_late_posted_lines_match_reference_sql(spark, sf001):
+def test_late_posted_lines_match_duckdb_sql(spark, sf001):
     df = cleaning.late_posted_lines(spark, sf001)
     assert_same_rows(spark_rows(df), duck_rows(sf001, cleaning.LATE_POSTED_LINES_SQL))
 
 
-def test_type_profile_matches_reference_sql(spark, sf001):
+def test_type_profile_matches_duckdb_sql(spark, sf001):
     df = cleaning.transaction_type_profile(spark, sf001)
     rows = {r[0]: r for r in spark_rows(df)}
     assert rows["Sale "][1] == "sale"
@@ -56,7 +56,7 @@ def test_export_round_trip_loses_nothing(spark, sf001):
     assert_same_rows(spark_rows(df), duck_rows(sf001, cleaning.CLEAN_TRANSACTIONS_SQL))
 
 
-def test_upsert_matches_reference_sql(spark, sf001):
+def test_upsert_matches_duckdb_sql(spark, sf001):
     df = cleaning.upsert_staged_transactions(spark, sf001)
     assert_same_rows(spark_rows(df), duck_rows(sf001, cleaning.UPSERT_STAGED_TRANSACTIONS_SQL))
 

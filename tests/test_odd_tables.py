@@ -1,4 +1,4 @@
-"""Queries on the odd tables (NULLs, repeated rows and repeated keys) against reference SQL."""
+"""Queries on the odd tables (NULLs, repeated rows and repeated keys) against DuckDB SQL."""
 
 from __future__ import annotations
 
@@ -46,5 +46,5 @@ CASES = [
 
 
 @pytest.mark.parametrize("job,sql", CASES, ids=[c[0].__name__ for c in CASES])
-def test_odd_tables_match_reference_sql(spark, odd_dir, job, sql):
+def test_odd_tables_match_duckdb_sql(spark, odd_dir, job, sql):
     assert_same_rows(spark_rows(job(spark, odd_dir)), duck_rows(odd_dir, sql))

@@ -1,4 +1,4 @@
-"""Property tests: parsing against Python references, lossless CSV, refresh over any split."""
+"""Property tests: parsing against plain Python, lossless CSV, refresh over any split."""
 
 from __future__ import annotations
 
@@ -21,7 +21,7 @@ from tillroll.sources.extracts import read_cleaned, write_cleaned
 SLOW = settings(max_examples=4, deadline=None, suppress_health_check=list(HealthCheck))
 
 
-def _decimal_reference(text):
+def _decimal_expected(text):
     if not re.fullmatch(r"-?(?:[0-9]{1,3}(?:,[0-9]{3})+|[0-9]+)(?:\.[0-9]+)?", text):
         return None
     plain = text.replace(",", "")
@@ -39,10 +39,10 @@ decimal_text = st.one_of(
 
 @SLOW
 @given(st.lists(decimal_text, min_size=50, max_size=200))
-def test_decimal_parsing_matches_reference(spark, values):
+def test_decimal_parsing_matches_duckdb_sql(spark, values):
     df = spark.createDataFrame([(v,) for v in values], "v string")
     got = {r.v: r.d for r in df.select("v", parse_decimal(F.col("v")).alias("d")).collect()}
-    assert got == {v: _decimal_reference(v) for v in values}
+    assert got == {v: _decimal_expected(v) for v in values}
 
 
 stamps = st.tuples(

@@ -5,19 +5,19 @@ from rowcheck import assert_same_rows, duck_rows, spark_rows
 from tillroll.plans import quality
 
 
-def test_primary_key_audit_matches_reference_sql(spark, sf001):
+def test_primary_key_audit_matches_duckdb_sql(spark, sf001):
     df = quality.primary_key_audit(spark, sf001)
     fact = df.filter("table_name = 'fact_transactions'").count()
     assert fact > 0
     assert_same_rows(spark_rows(df), duck_rows(sf001, quality.PRIMARY_KEY_AUDIT_SQL))
 
 
-def test_constraint_violations_match_reference_sql(spark, sf001):
+def test_constraint_violations_match_duckdb_sql(spark, sf001):
     df = quality.constraint_violations(spark, sf001)
     assert_same_rows(spark_rows(df), duck_rows(sf001, quality.CONSTRAINT_VIOLATIONS_SQL))
 
 
-def test_load_staging_and_row_counts_match_reference_sql(spark, sf001):
+def test_load_staging_and_row_counts_match_duckdb_sql(spark, sf001):
     df = quality.load_staging(spark, sf001)
     assert df.columns == ["table_name", "rows_loaded", "rows_rejected"]
     assert_same_rows(spark_rows(df), duck_rows(sf001, quality.LOAD_STAGING_SQL))

@@ -42,7 +42,7 @@ CASES = [
 
 
 @pytest.mark.parametrize("name,sql", CASES, ids=[c[0] for c in CASES])
-def test_report_matches_reference_sql(spark, sf001, name, sql):
+def test_report_matches_duckdb_sql(spark, sf001, name, sql):
     df = getattr(reports, name)(spark, sf001)
     assert_same_rows(spark_rows(df), duck_rows(sf001, getattr(reports, sql)))
 

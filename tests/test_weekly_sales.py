@@ -5,7 +5,7 @@ from rowcheck import assert_same_rows, duck_rows, spark_rows
 from tillroll.plans import weekly
 
 
-def test_weekly_sales_matches_reference_sql(spark, sf001):
+def test_weekly_sales_matches_duckdb_sql(spark, sf001):
     df = weekly.weekly_sales(spark, sf001)
     assert df.columns == [
         "pos_site_id", "sku_id", "fsclwk_id", "price_substate_id", "type",
@@ -24,12 +24,12 @@ def test_weekly_sales_plan_broadcasts_calendar_and_pushes_filters(spark, sf001):
     assert "IsNotNull(order_id)" in plan
 
 
-def test_control_totals_match_reference_sql(spark, sf001):
+def test_control_totals_match_duckdb_sql(spark, sf001):
     df = weekly.weekly_sales_control_totals(spark, sf001)
     assert df.columns == ["staged_rows", "aggregate_rows", "weeks", "units", "dollars", "discount"]
     assert_same_rows(spark_rows(df), duck_rows(sf001, weekly.CONTROL_TOTALS_SQL))
 
 
-def test_affected_weeks_match_reference_sql(spark, sf001):
+def test_affected_weeks_match_duckdb_sql(spark, sf001):
     df = weekly.affected_weeks_of_batch(spark, sf001)
     assert_same_rows(spark_rows(df), duck_rows(sf001, weekly.AFFECTED_WEEKS_SQL))

@@ -15,10 +15,10 @@ from tillroll.specs import FACT_TRANSACTIONS, STAGING_TABLES
 
 TRANSACTION_COLUMNS = FACT_TRANSACTIONS.column_names
 
-# Posting-time pattern for the reference SQL (RE2 syntax, same as the Spark pattern).
+# Posting-time pattern for the DuckDB SQL (RE2 syntax, same as the Spark pattern).
 POSTING_TIME_PATTERN_SQL = r"'^(\d{4}-\d{2}-\d{2})[T ](\d{2}:\d{2}:\d{2}(?:\.\d{1,6})?)(Z|[+-]\d{2}:\d{2})?$'"
 
-# Reference SQL (DuckDB) expression: posting-time text -> UTC timestamp, NULL when invalid.
+# DuckDB expression: posting-time text -> UTC timestamp, NULL when invalid.
 PARSED_DT_SQL = f"""(CASE WHEN regexp_matches(dt, {POSTING_TIME_PATTERN_SQL}) THEN
     try_cast(regexp_extract(dt, {POSTING_TIME_PATTERN_SQL}, 1) || ' ' || regexp_extract(dt, {POSTING_TIME_PATTERN_SQL}, 2) AS TIMESTAMP)
     - to_seconds(CASE WHEN regexp_extract(dt, {POSTING_TIME_PATTERN_SQL}, 3) IN ('', 'Z') THEN 0
@@ -27,18 +27,18 @@ PARSED_DT_SQL = f"""(CASE WHEN regexp_matches(dt, {POSTING_TIME_PATTERN_SQL}) TH
                 + CAST(substr(regexp_extract(dt, {POSTING_TIME_PATTERN_SQL}, 3), 5, 2) AS INT) * 60) END)
   END)"""
 
-# Reference SQL (DuckDB) select list of cleaned order lines (string fill policy).
+# DuckDB SQL select list of cleaned order lines (string fill policy).
 CLEANED_COLUMNS_SQL = f"""order_id, line_id, coalesce(type, 'UNKNOWN') AS type, {PARSED_DT_SQL} AS dt,
   pos_site_id, sku_id, fscldt_id, price_substate_id, sales_units, sales_dollars, discount_dollars,
   original_order_id, original_line_id"""
 
-# Reference SQL (DuckDB) for cleaned order lines.
+# DuckDB SQL for cleaned order lines.
 CLEAN_TRANSACTIONS_SQL = f"""
 SELECT {CLEANED_COLUMNS_SQL}
 FROM fact_transactions WHERE order_id IS NOT NULL AND line_id IS NOT NULL
 """
 
-# Reference SQL (DuckDB) for order lines cleaned with the fill by type.
+# DuckDB SQL for order lines cleaned with the fill by type.
 CLEAN_TRANSACTIONS_TYPED_SQL = f"""
 SELECT order_id, line_id, coalesce(type, 'UNKNOWN') AS type, {PARSED_DT_SQL} AS dt,
   coalesce(pos_site_id, 0) AS pos_site_id, coalesce(sku_id, 0) AS sku_id,
@@ -49,18 +49,18 @@ SELECT order_id, line_id, coalesce(type, 'UNKNOWN') AS type, {PARSED_DT_SQL} AS
 FROM fact_transactions WHERE order_id IS NOT NULL AND line_id IS NOT NULL
 """
 
-# Reference SQL (DuckDB) for the posting-time normalisation of every order line.
+# DuckDB SQL for the posting-time normalisation of every order line.
 NORMALIZE_TIMESTAMP_SQL = f"""
 SELECT order_id, line_id, dt AS dt_text, {PARSED_DT_SQL} AS dt FROM fact_transactions
 """
 
-# Reference SQL (DuckDB) collapsing exact repeated cleaned lines.
+# DuckDB SQL collapsing exact repeated cleaned lines.
 DEDUPE_TRANSACTIONS_SQL = f"""
 SELECT *, count(*) AS n_copies FROM ({CLEAN_TRANSACTIONS_SQL}) c
 GROUP BY ALL
 """
 
-# Reference SQL (DuckDB) for the first ten cleaned lines in all-column order.
+# DuckDB SQL for the first ten cleaned lines in all-column order.
 PREVIEW_TRANSACTIONS_SQL = f"""
 SELECT * FROM ({CLEAN_TRANSACTIONS_SQL}) c
 ORDER BY order_id NULLS FIRST, line_id NULLS FIRST, type NULLS FIRST, dt NULLS FIRST,
@@ -70,7 +70,7 @@ ORDER BY order_id NULLS FIRST, line_id NULLS FIRST, type NULLS FIRST, dt NULLS F
 LIMIT 10
 """
 
-# Reference SQL (DuckDB) for lines posted after their business day.
+# DuckDB SQL for lines posted after their business day.
 LATE_POSTED_LINES_SQL = f"""
 SELECT order_id, line_id, fscldt_id, dt, days_late FROM (
   SELECT order_id, line_id, fscldt_id, {PARSED_DT_SQL} AS dt,
@@ -87,7 +87,7 @@ SELECT order_id, line_id, fscldt_id, dt, days_late FROM (
 # the other characters Unicode treats as white space.
 UNICODE_SPACE_CLASS = r"[\s\p{Z}\x{1C}-\x{1F}\x{85}]"
 
-# Reference SQL (DuckDB) for the profile of raw type values.
+# DuckDB SQL for the profile of raw type values.
 TRANSACTION_TYPE_PROFILE_SQL = f"""
 SELECT type,
        lower(regexp_replace(regexp_replace(type, '^{UNICODE_SPACE_CLASS}+', ''), '{UNICODE_SPACE_CLASS}+$', '')) AS normalized,
@@ -96,7 +96,7 @@ SELECT type,
 FROM fact_transactions GROUP BY type
 """
 
-# Reference SQL (DuckDB) for merging the batch into staged lines by key.
+# DuckDB SQL for merging the batch into staged lines by key.
 UPSERT_STAGED_TRANSACTIONS_SQL = f"""
 WITH staged AS ({CLEAN_TRANSACTIONS_SQL}),
      batch AS (SELECT {CLEANED_COLUMNS_SQL} FROM transactions_batch

@@ -67,16 +67,16 @@ def _load_staging_sql() -> str:
     return "\nUNION ALL\n".join(parts)
 
 
-# Reference SQL (DuckDB) for repeated declared keys in the cleaned tables.
+# DuckDB SQL for repeated declared keys in the cleaned tables.
 PRIMARY_KEY_AUDIT_SQL = _primary_key_audit_sql()
 
-# Reference SQL (DuckDB) for text-limit and empty-grain violations in the cleaned tables.
+# DuckDB SQL for text-limit and empty-grain violations in the cleaned tables.
 CONSTRAINT_VIOLATIONS_SQL = _constraint_violations_sql()
 
-# Reference SQL (DuckDB) for rows loaded and rejected per staging table.
+# DuckDB SQL for rows loaded and rejected per staging table.
 LOAD_STAGING_SQL = _load_staging_sql()
 
-# Reference SQL (DuckDB) for staging row counts after the load.
+# DuckDB SQL for staging row counts after the load.
 STAGING_ROW_COUNTS_SQL = f"SELECT table_name, rows_loaded AS n FROM ({LOAD_STAGING_SQL}) loads"
 
 

@@ -31,19 +31,19 @@ from tillroll.specs import SALES_MEASURES, WEEKLY_SALES_GRAIN
 MEASURE_SUMS = {f"total_{m}": m for m in SALES_MEASURES}
 TOTALS = list(MEASURE_SUMS)
 
-# Reference SQL (DuckDB) for staged lines: keys present, missing type as 'UNKNOWN'.
+# DuckDB SQL for staged lines: keys present, missing type as 'UNKNOWN'.
 LINES_SQL = (
     "SELECT * REPLACE (coalesce(type, 'UNKNOWN') AS type) FROM fact_transactions "
     "WHERE order_id IS NOT NULL AND line_id IS NOT NULL"
 )
 
-# Reference SQL (DuckDB) for staged lines joined to the calendar with the aggregate's NULL filters.
+# DuckDB SQL for staged lines joined to the calendar with the aggregate's NULL filters.
 QUALIFYING_SQL = f"""SELECT f.*, c.fsclwk_id, c.fsclmth_id, c.fsclqrtr_id, c.fsclyr_id, c.ssn_id
 FROM ({LINES_SQL}) f JOIN hier_clnd c ON f.fscldt_id = c.fscldt_id
 WHERE f.pos_site_id IS NOT NULL AND f.sku_id IS NOT NULL AND c.fsclwk_id IS NOT NULL
   AND f.price_substate_id IS NOT NULL"""
 
-# Reference SQL (DuckDB) select list of the three exact totals.
+# DuckDB SQL select list of the three exact totals.
 TOTALS_SQL = (
     "CAST(SUM(sales_units) AS DECIMAL(18,2)) AS total_sales_units, "
     "CAST(SUM(sales_dollars) AS DECIMAL(18,2)) AS total_sales_dollars, "
@@ -825,7 +825,7 @@ def calendar_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
 # What an incremental refresh changes.
 # ---------------------------------------------------------------------------
 
-# Reference SQL (DuckDB): groups whose totals differ between the aggregate before and after the batch.
+# DuckDB SQL: groups whose totals differ between the aggregate before and after the batch.
 REFRESH_CHANGE_REPORT_SQL = f"""
 WITH old AS ({WEEKLY_SALES_SQL}), new AS ({WEEKLY_SALES_WITH_BATCH_SQL})
 SELECT coalesce(n.pos_site_id, o.pos_site_id) AS pos_site_id, coalesce(n.sku_id, o.sku_id) AS sku_id,

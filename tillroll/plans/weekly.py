@@ -30,7 +30,7 @@ WEEKLY_SALES_TYPES = {c.name: c.type for c in MVIEW_WEEKLY_SALES.columns if c.na
 WEEKLY_SALES_SCHEMA = ", ".join(f"{c} {WEEKLY_SALES_TYPES[c]}" for c in WEEKLY_SALES_COLUMNS)
 
 def weekly_sales_sql(source: str) -> str:
-    """Reference SQL (DuckDB) for the weekly sales aggregate over the lines of ``source``."""
+    """DuckDB SQL for the weekly sales aggregate over the lines of ``source``."""
     return f"""
 SELECT f.pos_site_id, f.sku_id, c.fsclwk_id, f.price_substate_id,
        coalesce(f.type, 'UNKNOWN') AS type,
@@ -46,15 +46,15 @@ GROUP BY 1, 2, 3, 4, 5
 """
 
 
-# Reference SQL (DuckDB) for the weekly sales aggregate over staged lines and the calendar.
+# DuckDB SQL for the weekly sales aggregate over staged lines and the calendar.
 WEEKLY_SALES_SQL = weekly_sales_sql("fact_transactions")
 
-# Reference SQL (DuckDB) for the weekly aggregate over staged lines plus the batch.
+# DuckDB SQL for the weekly aggregate over staged lines plus the batch.
 WEEKLY_SALES_WITH_BATCH_SQL = weekly_sales_sql(
     "(SELECT * FROM fact_transactions UNION ALL SELECT * FROM transactions_batch)"
 )
 
-# Reference SQL (DuckDB) for the warehouse-script refresh, without the run-time stamp.
+# DuckDB SQL for the warehouse-script refresh, without the run-time stamp.
 REFRESH_WEEKLY_SALES_TOTALS_SQL = f"""
 WITH weeks AS (
   SELECT DISTINCT c.fsclwk_id FROM transactions_batch b JOIN hier_clnd c ON b.fscldt_id = c.fscldt_id
@@ -64,7 +64,7 @@ UNION ALL
 SELECT * FROM ({weekly_sales_sql("transactions_batch")}) fresh
 """
 
-# Reference SQL (DuckDB) for the fiscal weeks a batch of lines touches.
+# DuckDB SQL for the fiscal weeks a batch of lines touches.
 AFFECTED_WEEKS_SQL = """
 SELECT DISTINCT c.fsclwk_id
 FROM transactions_batch b
@@ -72,7 +72,7 @@ JOIN hier_clnd c ON b.fscldt_id = c.fscldt_id
 WHERE b.order_id IS NOT NULL AND b.line_id IS NOT NULL
 """
 
-# Reference SQL (DuckDB) for the control totals reconciling staged lines with the aggregate.
+# DuckDB SQL for the control totals reconciling staged lines with the aggregate.
 CONTROL_TOTALS_SQL = f"""
 WITH agg AS ({WEEKLY_SALES_SQL})
 SELECT (SELECT count(*) FROM fact_transactions WHERE order_id IS NOT NULL AND line_id IS NOT NULL) AS staged_rows,
