@@ -73,3 +73,16 @@ def test_day_keys(spark):
         20240131: dt.date(2024, 1, 31), 20250230: None, 99991231: dt.date(9999, 12, 31),
         19000101: dt.date(1900, 1, 1), 2024013: None, None: None,
     }
+
+
+def test_stamps_do_not_move_with_the_session_time_zone(spark):
+    from tillroll.operators.aggregates import stamp
+
+    at = dt.datetime(2025, 3, 30, 1, 30, 0, 123456)
+    before = spark.conf.get("spark.sql.session.timeZone")
+    try:
+        spark.conf.set("spark.sql.session.timeZone", "America/Los_Angeles")
+        got = stamp(spark.range(1), at).collect()[0].last_updated
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", before)
+    assert got == at

@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 
 from tillroll.operators.cleaning import all_not_null
 from tillroll.operators.joins import with_calendar
+from tillroll.session import utc_literal
 from tillroll.specs import SALES_MEASURES, WEEKLY_SALES_GRAIN
 
 TOTAL_TYPE = "decimal(18,2)"
@@ -95,4 +96,4 @@ def affected_weeks(lines: DataFrame, calendar: DataFrame, keep_null: bool = Fals
 
 def stamp(df: DataFrame, at) -> DataFrame:
     """Stamp every row with ``last_updated = at`` (a UTC ``timestamp_ntz``)."""
-    return df.withColumn("last_updated", F.lit(at).cast("timestamp_ntz"))
+    return df.withColumn("last_updated", utc_literal(at))

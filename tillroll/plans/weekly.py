@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from tillroll.operators.aggregates import affected_weeks, exact_sum, stamp, weekly_sales as weekly_sales_of, weekly_sums
 from tillroll.operators.cleaning import drop_null_keys, staged_lines
 from tillroll.operators.joins import rows_not_in
-from tillroll.plans.publish import current_path, publish, read_current
+from tillroll.plans.publish import current_path, publish
 from tillroll.session import (
     DEFAULT_BROADCAST_ROWS,
     checked_broadcast,
@@ -22,6 +22,7 @@ from tillroll.session import (
     new_work_dir,
     read_table,
     row_count_at_most,
+    utc_literal,
 )
 from tillroll.specs import MVIEW_WEEKLY_SALES, SALES_MEASURES, WEEKLY_SALES_GRAIN
 
@@ -176,29 +177,32 @@ class WeeklySalesTable:
     """The weekly sales aggregate, published atomically in versions under ``root``.
 
     ``view`` is the catalog name readers use; it is repointed at each publish.
+    One writer per table: the object remembers the version it last published.
     """
 
     def __init__(self, spark: SparkSession, root: str, view: str = "default.mview_weekly_sales"):
         self.spark = spark
         self.root = root
         self.view = view
+        self._path: str | None = None
 
     def create_if_absent(self) -> None:
-        """Create the table (an empty first version) when nothing was published yet."""
-        if current_path(self.spark, self.root) is None:
-            empty = self.spark.createDataFrame([], MVIEW_WEEKLY_SALES.schema())
-            publish(self.spark, empty, self.root, ("fsclwk_id",))
+        """Create the (empty) table in the catalog when nothing was published yet."""
+        if self._path is None and current_path(self.spark, self.root) is None:
             typed_nulls = ", ".join(f"CAST(NULL AS {c.type}) AS `{c.name}`" for c in MVIEW_WEEKLY_SALES.columns)
             self.spark.sql(f"CREATE OR REPLACE VIEW {self.view} AS SELECT {typed_nulls} WHERE false")
 
     def publish(self, df: DataFrame) -> str:
-        return publish(self.spark, df.select(*AGGREGATE_COLUMNS), self.root, ("fsclwk_id",), self.view, AGGREGATE_SELECT)
+        self._path = publish(self.spark, df.select(*AGGREGATE_COLUMNS), self.root, ("fsclwk_id",), self.view, AGGREGATE_SELECT)
+        return self._path
 
     def current(self) -> DataFrame:
-        df = read_current(self.spark, self.root, AGGREGATE_COLUMNS, AGGREGATE_TYPES, MVIEW_WEEKLY_SALES.schema())
-        if df is None:
-            raise RuntimeError(f"nothing published under {self.root}")
-        return df
+        """The current rows; an empty, typed frame before the first publish."""
+        path = self._path or current_path(self.spark, self.root)
+        if path is None:
+            return self.spark.createDataFrame([], MVIEW_WEEKLY_SALES.schema())
+        df = self.spark.read.schema(MVIEW_WEEKLY_SALES.schema()).parquet(path)
+        return df.select(*[F.col(c).cast(AGGREGATE_TYPES[c]).alias(c) for c in AGGREGATE_COLUMNS])
 
 
 def build_weekly_sales_table(spark: SparkSession, table: WeeklySalesTable, lines: DataFrame, calendar: DataFrame, at) -> DataFrame:
@@ -314,7 +318,7 @@ def backfill_weeks(
         rows = weekly_sums(week_lines.join(week_cal, "fscldt_id"))
         rows.drop("fsclwk_id").write.mode("overwrite").parquet(f"{root}/weeks/fsclwk_id={week}")
         spark.range(1).select(
-            F.lit(week).cast("bigint").alias("fsclwk_id"), F.lit(utc_now()).cast("timestamp_ntz").alias("finished_at")
+            F.lit(week).cast("bigint").alias("fsclwk_id"), utc_literal(utc_now()).alias("finished_at")
         ).write.mode("append").parquet(progress_path)
         finished += 1
     return backfilled_rows(spark, root)

@@ -6,7 +6,7 @@ import os
 import tempfile
 import uuid
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 # A dimension side is broadcast only when it has at most this many rows; larger
@@ -66,6 +66,16 @@ def checked_broadcast(df: DataFrame, max_rows: int = DEFAULT_BROADCAST_ROWS) ->
     return F.broadcast(df) if row_count_at_most(df, max_rows) else df
 
 
+def utc_literal(at) -> Column:
+    """A ``timestamp_ntz`` literal for a UTC wall-clock ``datetime`` (or its ISO text).
+
+    Built from text, so neither the Python process's nor the session's time
+    zone can shift it.
+    """
+    text = at if isinstance(at, str) else at.isoformat(sep=" ")
+    return F.lit(text).cast("timestamp_ntz")
+
+
 def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
     """Read table ``name`` stored as Parquet at ``<root>/<name>.parquet``."""
     return spark.read.parquet(f"{root.rstrip('/')}/{name}.parquet")
