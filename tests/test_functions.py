@@ -86,3 +86,21 @@ def test_stamps_do_not_move_with_the_session_time_zone(spark):
     finally:
         spark.conf.set("spark.sql.session.timeZone", before)
     assert got == at
+
+
+def test_only_the_date_time_separator_is_replaced(spark):
+    from tillroll.functions import replace_date_time_separator
+
+    rows = _one_column(spark, ["2024-01-01T09:00:00", "2024-01-01T09:00:00 UTC", "Tuesday T"]).select(
+        replace_date_time_separator(F.col("v")).alias("r")
+    ).collect()
+    assert [r.r for r in rows] == ["2024-01-01 09:00:00", "2024-01-01 09:00:00 UTC", "Tuesday T"]
+
+
+def test_week_semi_and_anti_joins_ignore_null_weeks(spark):
+    from tillroll.operators.joins import rows_in, rows_not_in
+
+    target = spark.createDataFrame([(1, "a"), (2, "b"), (3, "c")], "fsclwk_id bigint, v string")
+    weeks = spark.createDataFrame([(2,), (None,), (2,)], "fsclwk_id bigint")
+    assert sorted(r.v for r in rows_in(target, weeks).collect()) == ["b"]
+    assert sorted(r.v for r in rows_not_in(target, weeks).collect()) == ["a", "c"]

@@ -28,29 +28,6 @@ def with_calendar(
     return lines.join(checked_broadcast(cal, max_broadcast_rows), "fscldt_id", "inner")
 
 
-def lookup(
-    lines: DataFrame,
-    dimension: DataFrame,
-    line_key: str,
-    dimension_key: str,
-    columns: tuple[str, ...],
-    how: str = "left",
-    max_broadcast_rows: int = DEFAULT_BROADCAST_ROWS,
-) -> DataFrame:
-    """Attach ``columns`` of the dimension row whose key equals ``line_key``.
-
-    ``how="left"`` keeps lines without a dimension row (NULL attributes);
-    ``how="inner"`` drops them.
-    """
-    dim = dimension.select(F.col(dimension_key).alias("__dim_key"), *columns).filter(
-        F.col("__dim_key").isNotNull()
-    )
-    joined = lines.join(
-        checked_broadcast(dim, max_broadcast_rows), lines[line_key] == F.col("__dim_key"), how
-    )
-    return joined.drop("__dim_key")
-
-
 def rows_in(target: DataFrame, keys: DataFrame, on: str = "fsclwk_id") -> DataFrame:
     """Rows of ``target`` whose ``on`` value is in ``keys`` (``IN (subquery)``)."""
     return target.join(checked_broadcast(keys.select(on).distinct()), on, "left_semi")
