@@ -340,6 +340,13 @@ def backfilled_rows(spark: SparkSession, root: str) -> DataFrame:
 
 
 def backfill_weeks_resumable(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Week-by-week rebuild of the weekly sales aggregate that resumes where it stopped."""
-    lines = staged_lines(read_table(spark, data_dir, "fact_transactions"))
-    return backfill_weeks(spark, lines, read_table(spark, data_dir, "hier_clnd"), new_work_dir(spark, "backfill"))
+    """Week-by-week rebuild of the weekly sales aggregate that resumes where it stopped.
+
+    The order lines are first staged sorted by business day, so each week's
+    job skips the row groups of all other days instead of rescanning
+    everything once per week.
+    """
+    work = new_work_dir(spark, "backfill")
+    staging = append_to_staging(spark, f"{work}/staging", read_table(spark, data_dir, "fact_transactions"))
+    lines = staged_lines(spark.read.parquet(staging))
+    return backfill_weeks(spark, lines, read_table(spark, data_dir, "hier_clnd"), work)
