@@ -9,7 +9,7 @@ from tillroll.functions.dates import day_key_to_date
 from tillroll.functions.timestamps import parse_posting_time
 from tillroll.operators.cleaning import all_not_null, clean_table, clean_transactions as clean_lines, drop_null_keys
 from tillroll.plans.publish import publish, read_current
-from tillroll.session import checked_broadcast, ensure_utc, new_work_dir, read_table
+from tillroll.session import checked_broadcast, ensure_utc, new_work_dir, read_table, spread_for_write
 from tillroll.sources.extracts import read_cleaned, write_cleaned
 from tillroll.specs import FACT_TRANSACTIONS, STAGING_TABLES
 
@@ -221,7 +221,8 @@ def clean_all(spark: SparkSession, tables: dict[str, DataFrame], target_root: st
     reports = []
     for spec in STAGING_TABLES:
         df = tables[spec.name]
-        write_cleaned(clean_table(df, spec, policy), target_root, spec.name)
+        cleaned = clean_table(df, spec, policy)
+        write_cleaned(spread_for_write(cleaned) if spec.is_fact else cleaned, target_root, spec.name)
         cond = all_not_null(spec.keys)
         reports.append(
             df.agg(

@@ -66,6 +66,17 @@ def checked_broadcast(df: DataFrame, max_rows: int = DEFAULT_BROADCAST_ROWS) ->
     return F.broadcast(df) if row_count_at_most(df, max_rows) else df
 
 
+def spread_for_write(df: DataFrame) -> DataFrame:
+    """Spread a frame over all cores before a write when it has fewer partitions than cores.
+
+    A gzip file cannot be split on read, so a table written by two tasks is
+    read by two tasks forever after.  Large inputs already have more
+    partitions than cores and pass through untouched (no extra shuffle).
+    """
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    return df.repartition(cores) if df.rdd.getNumPartitions() < cores else df
+
+
 def utc_literal(at) -> Column:
     """A ``timestamp_ntz`` literal for a UTC wall-clock ``datetime`` (or its ISO text).
 

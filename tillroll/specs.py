@@ -84,6 +84,11 @@ class TableSpec:
             [T.StructField(c.name, spark_type(overrides.get(c.name, c.type)), True) for c in self.columns]
         )
 
+    @property
+    def is_fact(self) -> bool:
+        """Fact tables grow with the business; dimensions stay small."""
+        return self.name.startswith("fact_")
+
     @property
     def extract_file_name(self) -> str:
         """Landed file name: table ``a_b`` arrives as ``a.b.dlm.gz``."""
