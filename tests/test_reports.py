@@ -28,6 +28,7 @@ CASES = [
     ("basket_size_by_site_week", "BASKET_SIZE_BY_SITE_WEEK_SQL"),
     ("distinct_orders_per_week", "DISTINCT_ORDERS_PER_WEEK_SQL"),
     ("weekly_margin", "WEEKLY_MARGIN_SQL"),
+    ("weekly_standard_cost_margin", "WEEKLY_STANDARD_COST_MARGIN_SQL"),
     ("missing_cost_days", "MISSING_COST_DAYS_SQL"),
     ("discount_rate_by_channel_week", "DISCOUNT_RATE_BY_CHANNEL_WEEK_SQL"),
     ("return_lines_to_original", "RETURN_LINES_TO_ORIGINAL_SQL"),

@@ -560,6 +560,47 @@ def weekly_margin(spark: SparkSession, data_dir: str) -> DataFrame:
     return out.select(*_bigint("fsclwk_id", "sku_id"), "sales_dollars", "costed_lines", "uncosted_lines", "cost_dollars", "margin_dollars")
 
 
+WEEKLY_STANDARD_COST_MARGIN_SQL = f"""
+WITH q AS ({QUALIFYING_SQL}),
+c AS (SELECT fscldt_id, sku_id, average_unit_standardcost AS std, average_unit_landedcost AS landed FROM fact_averagecosts
+      WHERE average_unit_standardcost IS NOT NULL AND average_unit_landedcost IS NOT NULL),
+j AS (SELECT q.*, c.std, c.landed,
+             (c.std IS NOT NULL AND q.sales_units IS NOT NULL AND q.sales_dollars IS NOT NULL) AS costed
+      FROM q LEFT JOIN c ON q.fscldt_id = c.fscldt_id AND q.sku_id = c.sku_id)
+SELECT fsclwk_id, sku_id, count(*) FILTER (WHERE costed) AS costed_lines,
+       CAST(round(SUM(sales_dollars - sales_units * std) FILTER (WHERE costed), 2) AS DECIMAL(18,2)) AS standard_margin_dollars,
+       CAST(round(SUM(sales_dollars - sales_units * landed) FILTER (WHERE costed), 2) AS DECIMAL(18,2)) AS landed_margin_dollars,
+       CAST(round(SUM(sales_units * (landed - std)) FILTER (WHERE costed), 2) AS DECIMAL(18,2)) AS landing_cost_dollars
+FROM j GROUP BY 1, 2
+"""
+
+
+def weekly_standard_cost_margin(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Weekly margin per SKU at standard and at landed unit cost, and what landing adds.
+
+    Lines count where the day's standard and landed costs are both known and
+    units and dollars are present; sums are exact, then rounded half up to cents.
+    """
+    lines = _qualifying(spark, data_dir)
+    costs = read_table(spark, data_dir, "fact_averagecosts").select(
+        "fscldt_id", "sku_id", F.col("average_unit_standardcost").alias("std"), F.col("average_unit_landedcost").alias("landed")
+    ).filter(all_not_null(("fscldt_id", "sku_id", "std", "landed")))
+    joined = lines.join(checked_broadcast(costs), ["fscldt_id", "sku_id"], "left")
+    costed = F.col("std").isNotNull() & F.col("sales_units").isNotNull() & F.col("sales_dollars").isNotNull()
+
+    def cents(expr: Column) -> Column:
+        return F.round(F.sum(F.when(costed, expr)), 2).cast(TOTAL_TYPE)
+
+    units, dollars = F.col("sales_units"), F.col("sales_dollars")
+    out = joined.groupBy("fsclwk_id", "sku_id").agg(
+        F.count(F.when(costed, 1)).alias("costed_lines"),
+        cents(dollars - units * F.col("std")).alias("standard_margin_dollars"),
+        cents(dollars - units * F.col("landed")).alias("landed_margin_dollars"),
+        cents(units * (F.col("landed") - F.col("std"))).alias("landing_cost_dollars"),
+    )
+    return out.select(*_bigint("fsclwk_id", "sku_id"), "costed_lines", "standard_margin_dollars", "landed_margin_dollars", "landing_cost_dollars")
+
+
 MISSING_COST_DAYS_SQL = f"""
 SELECT fscldt_id, sku_id, count(*) AS n_lines
 FROM ({LINES_SQL}) l
