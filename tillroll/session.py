@@ -73,8 +73,12 @@ def spread_for_write(df: DataFrame) -> DataFrame:
     read by two tasks forever after.  Large inputs already have more
     partitions than cores and pass through untouched (no extra shuffle).
     """
-    cores = df.sparkSession.sparkContext.defaultParallelism
-    return df.repartition(cores) if df.rdd.getNumPartitions() < cores else df
+    try:
+        cores = df.sparkSession.sparkContext.defaultParallelism
+        partitions = df.rdd.getNumPartitions()
+    except Exception:  # sessions without a local SparkContext (Spark Connect)
+        return df
+    return df.repartition(cores) if partitions < cores else df
 
 
 def utc_literal(at) -> Column:
