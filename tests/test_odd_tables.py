@@ -33,6 +33,7 @@ CASES = [
     (reports.rank_skus_in_department, reports.RANK_SKUS_IN_DEPARTMENT_SQL),
     (reports.basket_size_by_site_week, reports.BASKET_SIZE_BY_SITE_WEEK_SQL),
     (reports.weekly_margin, reports.WEEKLY_MARGIN_SQL),
+    (reports.weekly_standard_cost_margin, reports.WEEKLY_STANDARD_COST_MARGIN_SQL),
     (reports.missing_cost_days, reports.MISSING_COST_DAYS_SQL),
     (reports.return_lines_to_original, reports.RETURN_LINES_TO_ORIGINAL_SQL),
     (reports.orphan_returns, reports.ORPHAN_RETURNS_SQL),
