@@ -12,6 +12,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from tillroll.llm.groups import stored
 from tillroll.llm.texts import WORD_PATTERN
 from tillroll.session import new_work_dir, read_table
 
@@ -67,11 +68,6 @@ def balanced_rates(targets: DataFrame) -> DataFrame:
     return targets.withColumn("rate", F.when(F.col("target") > 0, F.exp(dual)).otherwise(0.0))
 
 
-def _stored(df: DataFrame, path: str) -> DataFrame:
-    df.write.parquet(path)
-    return df.sparkSession.read.parquet(path)
-
-
 def mix_sources(docs: DataFrame) -> DataFrame:
     """doc_id, source, size, source_size, target, copies and taken for every row of ``docs``.
 
@@ -79,10 +75,10 @@ def mix_sources(docs: DataFrame) -> DataFrame:
     without a source form a source of their own, the last.
     """
     work = new_work_dir(docs.sparkSession, "mixing")
-    sizes = _stored(
+    sizes = stored(
         docs.select("doc_id", "source", word_count("text").alias("size"), F.monotonically_increasing_id().alias("row")), f"{work}/sizes"
     )
-    rates = _stored(balanced_rates(source_targets(sizes)), f"{work}/rates").withColumnRenamed("source", "name")
+    rates = stored(balanced_rates(source_targets(sizes)), f"{work}/rates").withColumnRenamed("source", "name")
     rated = (
         sizes.join(rates, F.col("source").eqNullSafe(F.col("name"))).drop("name")
         .withColumn("order", F.xxhash64("doc_id")).withColumn("bin", F.pmod("order", F.lit(BINS)))
@@ -93,11 +89,11 @@ def mix_sources(docs: DataFrame) -> DataFrame:
     # Running sums go through bins, so no source is ever in one task.
     bins = rated.groupBy("rank", "bin").agg(F.sum("size").alias("words"))
     ahead = Window.partitionBy("rank").orderBy("bin").rowsBetween(Window.unboundedPreceding, -1)
-    bins = _stored(bins.select("rank", "bin", F.coalesce(F.sum("words").over(ahead), F.lit(0)).alias("ahead")), f"{work}/bins")
+    bins = stored(bins.select("rank", "bin", F.coalesce(F.sum("words").over(ahead), F.lit(0)).alias("ahead")), f"{work}/bins")
     within = Window.partitionBy("rank", "bin").orderBy("order", "doc_id", "size", "row")
     middle = F.col("ahead") + F.sum("size").over(within) - F.col("size") / 2
     more = middle <= (F.col("rate") - F.col("whole")) * F.col("source_size")
-    plan = _stored(
+    plan = stored(
         rated.join(bins, ["rank", "bin"]).withColumn("copies", (F.col("whole") + more.cast("int")).cast("int"))
         .select("row", "doc_id", "source", "rank", "size", "source_size", "target", "copies"),
         f"{work}/plan",
@@ -113,7 +109,7 @@ def _corrected(plan: DataFrame, path: str) -> DataFrame:
     gap, size, copies = F.col("gap"), F.col("size"), F.col("copies")
     able = F.when(gap > 0, copies < MOST_COPIES).otherwise(copies > 0) & (size > 0) & (size < 2 * F.abs(gap))
     best = F.min(F.struct(F.abs(F.abs(gap) - size).alias("left"), F.col("doc_id"), F.col("row"), F.signum(gap).cast("int").alias("change")))
-    changes = _stored(plan.join(gaps, "rank").where(able).groupBy("rank").agg(best.alias("best")).select("best.row", "best.change"), path)
+    changes = stored(plan.join(gaps, "rank").where(able).groupBy("rank").agg(best.alias("best")).select("best.row", "best.change"), path)
     return plan.join(changes, "row", "left").withColumn("copies", copies + F.coalesce("change", F.lit(0))).drop("change")
 
 

@@ -22,6 +22,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillroll.llm.components import connected_components
+from tillroll.llm.groups import KEY, compare, in_blocks, lowest_reachable, shared_counts, stored
 from tillroll.llm.texts import mix, text_function, window_hashes, word_hashes
 from tillroll.session import new_work_dir, read_table
 
@@ -47,10 +48,6 @@ class Join:
     sketch_percent: int = 60
 
 
-#: What one task compares: a tree's node and two of its blocks.
-KEY = ["path", "i", "j"]
-
-
 def shingle_set(text: str | None, shingle: int) -> np.ndarray:
     """Sorted distinct 64-bit hashes of a text's shingles; shorter texts are one shingle."""
     words = word_hashes((text or "").encode().lower())
@@ -82,19 +79,14 @@ def signature(join: Join):
     return text_function(build, "n_shingles long, digest binary, low array<int>, sketch binary")
 
 
-def _stored(df: DataFrame, path: str) -> DataFrame:
-    df.write.parquet(path)
-    return df.sparkSession.read.parquet(path)
-
-
 def meeting_nodes(docs: DataFrame, join: Join, work: str) -> DataFrame:
     """Where at least two documents meet: path, blocks (how many the tree's node is cut into) and node (the document)."""
     roots = [F.xxhash64(F.lit(k), F.col("low")[k]) for k in range(join.trees)]
     level = docs.select("node", F.explode(F.array(*roots)).alias("path"))
     leaves = None
     for depth in range(join.depth + 1):
-        level = _stored(level, f"{work}/level{depth}")
-        sizes = _stored(level.groupBy("path").agg(F.count("*").alias("size")).where("size > 1"), f"{work}/sizes{depth}")
+        level = stored(level, f"{work}/level{depth}")
+        sizes = stored(level.groupBy("path").agg(F.count("*").alias("size")).where("size > 1"), f"{work}/sizes{depth}")
         sized = level.join(sizes, "path")
         done = sized if depth == join.depth else sized.where(F.col("size") <= join.node)
         done = done.select("path", F.ceil(F.col("size") / join.block).cast("int").alias("blocks"), "node")
@@ -110,58 +102,6 @@ def meeting_nodes(docs: DataFrame, join: Join, work: str) -> DataFrame:
         )
 
 
-def in_blocks(meetings: DataFrame) -> DataFrame:
-    """path, i, j, block and node: a large node's documents go to one task for each pair of blocks."""
-    block = F.pmod(F.xxhash64("node"), "blocks").cast("int")
-    pairs = F.transform(
-        F.sequence(F.lit(0), F.col("blocks") - 1),
-        lambda k: F.struct(F.least(k, "block").alias("i"), F.greatest(k, "block").alias("j")),
-    )
-    return meetings.withColumn("block", block).select("path", "block", "node", F.inline(pairs))
-
-
-def compare(rows: DataFrame, work, ddl: str) -> DataFrame:
-    """Apply ``work`` to the documents of each path, i and j; it returns lists of numpy columns."""
-    dealt = rows.repartition(*KEY).sortWithinPartitions(*KEY)
-    return dealt.mapInArrow(_by_group(work, ddl.split()[::2]), ddl)
-
-
-def _by_group(work, names: list[str]):
-    """Apply ``work`` to each run of rows with one key, however the rows are cut into batches."""
-
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        held: list[pa.RecordBatch] = []
-        last = None
-        for batch in batches:
-            if not batch.num_rows:
-                continue
-            keys = np.stack([batch[c].to_numpy() for c in KEY])
-            starts = [0, *(np.flatnonzero((keys[:, 1:] != keys[:, :-1]).any(axis=0)) + 1), batch.num_rows]
-            found = []
-            for k, (at, end) in enumerate(zip(starts, starts[1:])):
-                now = tuple(keys[:, at])
-                if held and now != last:
-                    found += work(pa.Table.from_batches(held))
-                    held = []
-                last = now
-                part = batch.slice(at, end - at)
-                if k == len(starts) - 2:
-                    held.append(part)
-                elif held or part.num_rows > 1:
-                    found += work(pa.Table.from_batches([*held, part]))
-                    held = []
-            yield from _batch(found, names)
-        if held:
-            yield from _batch(work(pa.Table.from_batches(held)), names)
-
-    return run
-
-
-def _batch(found: list[tuple], names: list[str]) -> Iterator[pa.RecordBatch]:
-    if found:
-        yield pa.RecordBatch.from_arrays([pa.array(np.concatenate(x)) for x in zip(*found)], names=names)
-
-
 def _partners(rows: pa.Table, join: Join, of: np.ndarray) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
     """For each row: earlier rows with another ``of``, fitting size and like sketch, and how far they agree."""
     node, size, block = (rows[c].to_numpy() for c in ("node", "n_shingles", "block"))
@@ -205,22 +145,6 @@ def _unsettled(join: Join):
     return work
 
 
-def shared_counts(sets: list[np.ndarray], at_once: int = 4096) -> np.ndarray:
-    """Size of the intersection of every two sets."""
-    owner = np.repeat(np.arange(len(sets)), [len(x) for x in sets])
-    values = np.concatenate(sets)
-    order = np.argsort(values, kind="stable")
-    column = np.concatenate([[0], np.cumsum(np.diff(values[order]) != 0)])
-    owner = owner[order]
-    shared = np.zeros((len(sets), len(sets)), dtype=np.float32)
-    for low in range(0, int(column[-1]) + 1, at_once):
-        a, b = np.searchsorted(column, [low, low + at_once])
-        has = np.zeros((len(sets), at_once), dtype=np.float32)
-        has[owner[a:b], column[a:b] - low] = 1
-        shared += has @ has.T
-    return shared
-
-
 def _linked(join: Join):
     """Ties each document to the smallest one that links within its group of rows lead to."""
 
@@ -230,10 +154,7 @@ def _linked(join: Join):
         size = np.array([len(x) for x in sets])
         shared = shared_counts(sets)
         linked = 100 * shared >= join.percent * (size[:, None] + size - shared)
-        lowest, before = node, None
-        while before is None or (lowest != before).any():
-            before = lowest
-            lowest = np.where(linked, before, np.iinfo(np.int64).max).min(axis=1)
+        lowest = lowest_reachable(linked, node)
         tied = lowest != node
         return [(node[tied], lowest[tied])] if tied.any() else []
 
@@ -248,7 +169,7 @@ def packed_set(join: Join):
 def confirmed(pairs: DataFrame, docs: DataFrame, join: Join, work: str) -> DataFrame:
     """The pairs a, b whose full sets are similar enough."""
     ids = pairs.select(F.explode(F.array("a", "b")).alias("doc_id")).distinct()
-    texts = _stored(docs.select("doc_id", "text").join(ids, "doc_id", "left_semi"), f"{work}-texts")
+    texts = stored(docs.select("doc_id", "text").join(ids, "doc_id", "left_semi"), f"{work}-texts")
     both = (
         pairs.join(texts.select(F.col("doc_id").alias("a"), F.col("text").alias("left")), "a")
         .join(texts.select(F.col("doc_id").alias("b"), F.col("text").alias("right")), "b")
@@ -272,30 +193,30 @@ def near_duplicates(docs: DataFrame, join: Join = Join()) -> DataFrame:
     """
     work = new_work_dir(docs.sparkSession, "near-dedup")
     docs = docs.select(F.col("doc_id").cast("long"), "text")
-    signed = _stored(docs.select("doc_id", signature(join)("text").alias("s")).select("doc_id", "s.*"), f"{work}/signed")
+    signed = stored(docs.select("doc_id", signature(join)("text").alias("s")).select("doc_id", "s.*"), f"{work}/signed")
     # Documents with equal sets are one node, named by the smallest id.
-    nodes = _stored(
+    nodes = stored(
         signed.where("doc_id IS NOT NULL AND n_shingles > 0").groupBy("digest")
         .agg(F.min("doc_id").alias("node"), *(F.first(c).alias(c) for c in ("n_shingles", "low", "sketch"))),
         f"{work}/nodes",
     )
-    meetings = _stored(in_blocks(meeting_nodes(nodes, join, work)), f"{work}/meetings")
+    meetings = stored(in_blocks(meeting_nodes(nodes, join, work)), f"{work}/meetings")
     short = nodes.select("node", "n_shingles", "sketch")
     best = compare(meetings.join(short, "node"), _best_partners(join), "a long, b long").distinct()
-    links = confirmed(_stored(best, f"{work}/best"), docs, join, f"{work}/best")
+    links = confirmed(stored(best, f"{work}/best"), docs, join, f"{work}/best")
     parts = connected_components(links)
     labelled = short.join(parts, "node", "left").withColumn("component", F.coalesce("component", "node"))
-    unsettled = _stored(
+    unsettled = stored(
         compare(meetings.join(labelled, "node"), _unsettled(join), "path long, i int, j int, node long"), f"{work}/unsettled"
     )
-    sets = _stored(
+    sets = stored(
         docs.join(unsettled.select(F.col("node").alias("doc_id")).distinct(), "doc_id", "left_semi")
         .select(F.col("doc_id").alias("node"), packed_set(join)("text")["set"].alias("set")),
         f"{work}/sets",
     )
     more = compare(unsettled.join(sets, "node"), _linked(join), "a long, b long")
     parts = connected_components(parts.select(F.col("node").alias("a"), F.col("component").alias("b")).union(more))
-    groups = _stored(
+    groups = stored(
         nodes.join(parts, "node", "left").select("digest", F.coalesce("component", "node").alias("component_id")), f"{work}/groups"
     )
     component = F.when(F.col("doc_id").isNotNull(), F.coalesce("component_id", "doc_id"))
