@@ -18,7 +18,11 @@ ORDERS = (4, 5)
 BITS = 18
 SIZE = 8
 WINDOW = 4
-EPOCHS = 6
+# Texts of a gradient step, and number of steps.
+BATCH = 64
+STEPS = 200
+# Texts of each class that a feature is taken to be in besides those seen.
+PRIOR = 5.0
 #: Most labelled documents of each class that the classifier is fitted on, and their greatest length.
 SAMPLE = 2_000
 SAMPLE_CHARS = 100_000
@@ -48,41 +52,50 @@ def best_bags(words: Words, value: np.ndarray, texts: int) -> tuple[np.ndarray,
     return best, at
 
 
+def class_ratio(texts: list[str], toxic: np.ndarray) -> np.ndarray:
+    """Log ratio of how often toxic and other texts have each feature, drawn to 0 for rare ones."""
+    have = np.zeros((2, 1 << BITS))
+    for batch in batches_of(texts):
+        words = _features(batch)
+        pairs = np.unique((words.text[words.word] << BITS) + words.feature)
+        for k in (0, 1):
+            have[k] += np.bincount(pairs[toxic[pairs >> BITS] == k] & ((1 << BITS) - 1), minlength=1 << BITS)
+    share = np.clip(toxic.mean(), 0.01, 0.99)
+    return np.log((have[1] / share + PRIOR) / (have[0] / (1 - share) + PRIOR))
+
+
 def train(texts: list[str], toxic: np.ndarray, seed: int = 7) -> np.ndarray:
     """Value of each feature for the toxic class, from labelled texts.
 
-    Embeddings and softmax weights learn together by gradient steps that are
-    scaled for each feature.  The first epoch sees whole texts as bags, the
-    others each text's most toxic bag.
+    Embeddings start along the softmax weights, as far as the classes differ in
+    a feature.  Then both learn together by gradient steps, each on the most
+    toxic bags of some texts.
     """
+    if not len(texts):
+        return np.zeros(1 << BITS, dtype=np.float32)
     rng = np.random.default_rng(seed)
-    vectors = rng.normal(0, 0.1, (1 << BITS, SIZE))
     weights = rng.normal(0, 1, SIZE)
     weights /= np.linalg.norm(weights)
-    steps = np.full(1 << BITS, 1e-8)
+    vectors = rng.normal(0, 0.01, (1 << BITS, SIZE)) + class_ratio(texts, toxic)[:, None] * weights
+    steps = np.full(1 << BITS, 1e-2)
     order = rng.permutation(len(texts))
-    for epoch in range(EPOCHS):
-        for low in range(0, len(order), 64):
-            part = order[low : low + 64]
-            for batch in batches_of([texts[k] for k in part]):
-                words = _features(batch)
-                value = vectors @ weights
-                if epoch:
-                    score, at = best_bags(words, value, len(part))
-                    start = at[words.text[words.word]]
-                    chosen = (words.word >= start) & (words.word < start + WINDOW)
-                else:
-                    chosen = np.ones(len(words.word), dtype=bool)
-                feature, owner = words.feature[chosen], words.text[words.word[chosen]]
-                count = np.maximum(np.bincount(owner, minlength=len(part)), 3 * WINDOW)
-                score = np.bincount(owner, value[feature], len(part)) / count
-                error = 1 / (1 + np.exp(-np.clip(score + BIAS, -30, 30))) - toxic[part]
-                slope = np.bincount(feature, (error / count)[owner], 1 << BITS)
-                steps += slope**2
-                scaled = np.where(slope != 0, slope / np.sqrt(steps), 0)
-                gradient = slope @ vectors
-                vectors -= 0.5 * scaled[:, None] * weights
-                weights -= 0.05 * gradient
+    for low in range(0, STEPS * BATCH, BATCH):
+        part = order[np.arange(low, low + min(BATCH, len(order))) % len(order)]
+        for batch in batches_of([texts[k] for k in part]):
+            words = _features(batch)
+            value = vectors @ weights
+            _, at = best_bags(words, value, len(part))
+            start = at[words.text[words.word]]
+            chosen = (words.word >= start) & (words.word < start + WINDOW)
+            feature, owner = words.feature[chosen], words.text[words.word[chosen]]
+            count = np.maximum(np.bincount(owner, minlength=len(part)), 3 * WINDOW)
+            score = np.bincount(owner, value[feature], len(part)) / count
+            error = 1 / (1 + np.exp(-np.clip(score + BIAS, -30, 30))) - toxic[part]
+            slope = np.bincount(feature, (error / count)[owner], 1 << BITS)
+            steps += slope**2
+            gradient = slope @ vectors
+            vectors -= 0.5 * (slope / np.sqrt(steps))[:, None] * weights
+            weights -= 0.05 * gradient
     return (vectors @ weights).astype(np.float32)
 
 
