@@ -26,7 +26,7 @@ from tillroll.session import read_table
 
 VOCABULARY = "word_bpe_49k.json"
 # Words whose tokens a process remembers before it starts afresh.
-MEMO_WORDS = 400_000
+MEMO_WORDS = 200_000
 IDS_AT_ONCE = 1 << 16
 
 

@@ -24,7 +24,7 @@ MIN_COSINE = 0.9
 #: Tables and buckets tried in each.  Measured recall of random pairs at cosine 0.9 is over 0.99.
 TABLES = 8
 PROBES = ((0, 0), (0, 1), (1, 0))
-BLOCK = 1000
+BLOCK = 500
 
 
 def hadamard(x: np.ndarray) -> np.ndarray:
