@@ -18,6 +18,26 @@ def stored(df: DataFrame, path: str) -> DataFrame:
     return df.sparkSession.read.parquet(path)
 
 
+#: Bits of the filter that finds rows by number; its broadcast takes an eighth of that in bytes.
+FILTER_BITS = 1 << 26
+
+
+def possibly_named(rows: DataFrame, column: str, ids: DataFrame) -> DataFrame:
+    """All rows whose ``column`` is in the one column of ``ids``, and a few others, without a shuffle of ``rows``.
+
+    The ids set bits of a bitmap of fixed size, which is broadcast.
+    """
+    def spot(name: str):
+        return F.pmod(F.xxhash64(name), F.lit(FILTER_BITS)) + 1
+
+    bits = ids.select(spot(ids.columns[0]).alias("__spot")).groupBy(F.bitmap_bucket_number("__spot").alias("__part"))
+    bits = bits.agg(F.bitmap_construct_agg(F.bitmap_bit_position("__spot")).alias("__bits"))
+    at = F.bitmap_bit_position(spot(column))
+    byte = F.conv(F.hex(F.substring("__bits", (at / 8).cast("int") + 1, F.lit(1))), 16, 10).cast("long")
+    found = rows.join(F.broadcast(bits), F.bitmap_bucket_number(spot(column)) == F.col("__part"))
+    return found.where(F.getbit(byte, (at % 8).cast("int")) == 1).select(*rows.columns)
+
+
 def in_blocks(meetings: DataFrame) -> DataFrame:
     """path, i, j, block and node: a large node's documents go to one task for each pair of blocks."""
     block = F.pmod(F.xxhash64("node"), "blocks").cast("int")

@@ -22,7 +22,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillroll.llm.components import connected_components
-from tillroll.llm.groups import KEY, compare, in_blocks, lowest_reachable, shared_counts, stored
+from tillroll.llm.groups import KEY, compare, in_blocks, lowest_reachable, possibly_named, shared_counts, stored
 from tillroll.llm.texts import mix, text_function, window_hashes, word_hashes
 from tillroll.session import new_work_dir, read_table
 
@@ -43,7 +43,7 @@ class Join:
     node: int = 4000
     depth: int = 3
     #: Documents in a block; a task compares two blocks at most.
-    block: int = 1000
+    block: int = 500
     #: Agreeing sketch bytes in percent from which a pair is confirmed on the full sets.
     sketch_percent: int = 60
 
@@ -168,8 +168,7 @@ def packed_set(join: Join):
 
 def confirmed(pairs: DataFrame, docs: DataFrame, join: Join, work: str) -> DataFrame:
     """The pairs a, b whose full sets are similar enough."""
-    ids = pairs.select(F.explode(F.array("a", "b")).alias("doc_id")).distinct()
-    texts = stored(docs.select("doc_id", "text").join(ids, "doc_id", "left_semi"), f"{work}-texts")
+    texts = stored(possibly_named(docs, "doc_id", pairs.select(F.explode(F.array("a", "b")))), f"{work}-texts")
     both = (
         pairs.join(texts.select(F.col("doc_id").alias("a"), F.col("text").alias("left")), "a")
         .join(texts.select(F.col("doc_id").alias("b"), F.col("text").alias("right")), "b")
@@ -210,7 +209,7 @@ def near_duplicates(docs: DataFrame, join: Join = Join()) -> DataFrame:
         compare(meetings.join(labelled, "node"), _unsettled(join), "path long, i int, j int, node long"), f"{work}/unsettled"
     )
     sets = stored(
-        docs.join(unsettled.select(F.col("node").alias("doc_id")).distinct(), "doc_id", "left_semi")
+        possibly_named(docs, "doc_id", unsettled.select("node"))
         .select(F.col("doc_id").alias("node"), packed_set(join)("text")["set"].alias("set")),
         f"{work}/sets",
     )
