@@ -1,6 +1,8 @@
 from __future__ import annotations
 
 import datetime as dt
+import os
+from decimal import Decimal
 
 from rowcheck import assert_same_rows, duck_rows, spark_rows
 
@@ -82,3 +84,22 @@ def test_backfill_resumes_after_stop(spark, sf001, scratch_dir):
     assert full.columns == TOTALS
     expected = weekly.weekly_sales_sql("(SELECT * FROM fact_transactions WHERE fscldt_id BETWEEN 20240101 AND 20240229)")
     assert_same_rows(spark_rows(full), duck_rows(sf001, expected))
+
+
+def test_a_day_in_two_weeks_refreshes_only_the_touched_week(spark, scratch_dir):
+    """Lines and calendar are made up: day 1 lies in weeks 1 and 2, the batch touches day 3 of week 2."""
+    calendar = spark.createDataFrame([(1, 1), (2, 1), (1, 2), (3, 2)], "fscldt_id long, fsclwk_id long")
+    schema = read_table(spark, os.environ["TEST_DATA_DIR"] + "/sf0.001", "fact_transactions").schema
+    line = lambda order, day: (order, 1, "Sale", "2024-01-01T09:00:00", 5, 6, day, 1, Decimal(1), Decimal(2), Decimal(0), None, None)
+    old, new = [line(1, 1), line(2, 2)], [line(3, 3)]
+    frame = lambda rows: staged_lines(spark.createDataFrame(rows, schema))
+    at = dt.datetime(2025, 2, 3)
+    current = weekly.build_aggregate(frame(old), calendar, at)
+    fresh = weekly.refresh_aggregate(current, frame(old + new), calendar, at, frame(new))
+    assert_same_rows(spark_rows(fresh.select(*TOTALS)), spark_rows(weekly.build_aggregate(frame(old + new), calendar, at).select(*TOTALS)))
+
+
+def test_creating_the_table_again_leaves_its_rows(spark, scratch_dir):
+    spark.sql("CREATE OR REPLACE VIEW default.mview_test_kept AS SELECT 1 AS pos_site_id")
+    weekly.WeeklySalesTable(spark, f"{scratch_dir}/new", view="default.mview_test_kept").create_if_absent()
+    assert spark.table("default.mview_test_kept").count() == 1

@@ -1,8 +1,7 @@
 """Joins of order lines to the calendar and to dimensions, and week-set joins.
 
-Small sides are broadcast only behind a row-count check
-(:func:`tillroll.session.checked_broadcast`); otherwise Spark plans a
-sort-merge join and AQE splits skewed partitions.
+Spark picks each join from the sizes in bytes: small sides are broadcast, others
+meet in a sort-merge join, where AQE splits skewed partitions.
 """
 
 from __future__ import annotations
@@ -10,14 +9,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillroll.session import DEFAULT_BROADCAST_ROWS, checked_broadcast, row_count_at_most
-
 
 def with_calendar(
     lines: DataFrame,
     calendar: DataFrame,
     columns: tuple[str, ...] = ("fsclwk_id",),
-    max_broadcast_rows: int = DEFAULT_BROADCAST_ROWS,
 ) -> DataFrame:
     """Inner equi-join of lines to every calendar row with their ``fscldt_id``.
 
@@ -25,12 +21,12 @@ def with_calendar(
     ``fscldt_id`` and ``columns`` of the calendar are read.
     """
     cal = calendar.select("fscldt_id", *columns).filter(F.col("fscldt_id").isNotNull())
-    return lines.join(checked_broadcast(cal, max_broadcast_rows), "fscldt_id", "inner")
+    return lines.join(cal, "fscldt_id", "inner")
 
 
 def rows_in(target: DataFrame, keys: DataFrame, on: str = "fsclwk_id") -> DataFrame:
     """Rows of ``target`` whose ``on`` value is in ``keys`` (``IN (subquery)``)."""
-    return target.join(checked_broadcast(keys.select(on).distinct()), on, "left_semi")
+    return target.join(keys.select(on).distinct(), on, "left_semi")
 
 
 def rows_not_in(target: DataFrame, keys: DataFrame, on: str = "fsclwk_id") -> DataFrame:
@@ -38,7 +34,7 @@ def rows_not_in(target: DataFrame, keys: DataFrame, on: str = "fsclwk_id") -> Da
 
     An anti join, not ``NOT IN``: a NULL in ``keys`` must not empty the result.
     """
-    return target.join(checked_broadcast(keys.select(on).distinct()), on, "left_anti")
+    return target.join(keys.select(on).distinct(), on, "left_anti")
 
 
 def sum_through_dimension(
@@ -51,25 +47,16 @@ def sum_through_dimension(
     sums: dict[str, str],
     count_as: str | None = None,
     how: str = "left",
-    max_broadcast_rows: int = DEFAULT_BROADCAST_ROWS,
 ) -> DataFrame:
     """Sum line measures by ``group``, where ``group`` may use dimension ``attributes``.
 
-    ``sums`` maps output names to line columns.  When the dimension passes the
-    row-count check it is broadcast and joined to the raw lines (one shuffle,
-    for the final aggregate).  Otherwise lines are first pre-aggregated to
-    the dimension key and the other group columns, so only those partial sums
-    reach the sort-merge join, never the raw lines.  Both give the same rows;
-    sums stay exact and NULL when every value is NULL.
+    ``sums`` maps output names to line columns.  Lines are summed to the
+    dimension key and the other group columns first, so only partial sums reach
+    the join, never the raw lines.  Sums stay exact, and NULL when every value
+    is NULL.
     """
     dim = dimension.select(F.col(dimension_key).alias("__dim_key"), *attributes).filter(F.col("__dim_key").isNotNull())
     line_group = [c for c in group if c not in attributes]
-    if row_count_at_most(dim, max_broadcast_rows):
-        joined = lines.join(F.broadcast(dim), lines[line_key] == F.col("__dim_key"), how)
-        aggs = [F.sum(src).alias(out) for out, src in sums.items()]
-        if count_as:
-            aggs.append(F.count(F.lit(1)).alias(count_as))
-        return joined.groupBy(*group).agg(*aggs)
     partial_aggs = [F.sum(src).alias(f"__p_{out}") for out, src in sums.items()]
     partial_aggs.append(F.count(F.lit(1)).alias("__p_n"))
     partial = lines.groupBy(*dict.fromkeys(line_group + [line_key])).agg(*partial_aggs)

@@ -9,14 +9,14 @@ from tillroll.functions.dates import day_key_to_date
 from tillroll.functions.timestamps import parse_posting_time
 from tillroll.operators.cleaning import all_not_null, clean_table, clean_transactions as clean_lines, drop_null_keys
 from tillroll.plans.publish import publish, read_current
-from tillroll.session import checked_broadcast, ensure_utc, new_work_dir, read_table, spread_for_write
+from tillroll.session import ensure_utc, new_work_dir, read_table, spread_for_write
 from tillroll.sources.extracts import read_cleaned, write_cleaned
 from tillroll.specs import FACT_TRANSACTIONS, STAGING_TABLES
 
 TRANSACTION_COLUMNS = FACT_TRANSACTIONS.column_names
 
 # Posting-time pattern for the DuckDB SQL (RE2 syntax, same as the Spark pattern).
-POSTING_TIME_PATTERN_SQL = r"'^(\d{4}-\d{2}-\d{2})[T ](\d{2}:\d{2}:\d{2}(?:\.\d{1,6})?)(Z|[+-]\d{2}:\d{2})?$'"
+POSTING_TIME_PATTERN_SQL = r"'^(\d{4}-\d{2}-\d{2})[T ](\d{2}:\d{2}:\d{2}(?:\.\d{1,6})?)(Z|[+-](?:0\d|1[0-8]):[0-5]\d)?\z'"
 
 # DuckDB expression: posting-time text -> UTC timestamp, NULL when invalid.
 PARSED_DT_SQL = f"""(CASE WHEN regexp_matches(dt, {POSTING_TIME_PATTERN_SQL}) THEN
@@ -196,7 +196,7 @@ def export_cleaned_csv(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def upsert_by_key(staged: DataFrame, batch: DataFrame, keys: tuple[str, ...]) -> DataFrame:
     """Batch rows replace every staged row with the same key; all batch rows are kept."""
-    batch_keys = checked_broadcast(batch.select(*keys).distinct())
+    batch_keys = batch.select(*keys).distinct()
     return staged.join(batch_keys, list(keys), "left_anti").unionByName(batch)
 
 

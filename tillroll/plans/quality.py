@@ -16,7 +16,7 @@ from tillroll.operators.cleaning import clean_table, drop_null_keys, staged_line
 from tillroll.plans.cleaning import clean_all, read_staging_tables
 from tillroll.plans.warehouse import load_cleaned_tables, staging_row_counts as counts_of
 from tillroll.plans.weekly import build_aggregate, utc_now
-from tillroll.session import checked_broadcast, ensure_utc, new_work_dir
+from tillroll.session import ensure_utc, new_work_dir
 from tillroll.specs import ALL_SPECS, FACT_TRANSACTIONS, MVIEW_WEEKLY_SALES, STAGING_TABLES, TableSpec
 
 
@@ -204,7 +204,7 @@ def describe_table_specs(spark: SparkSession, data_dir: str) -> DataFrame:
         staged_lines(tables[FACT_TRANSACTIONS.name]), tables["hier_clnd"], utc_now()
     )
     profiles = _union([column_profile(tables[s.name], s.name) for s in ALL_SPECS])
-    specs = checked_broadcast(spec_rows(spark))
+    specs = spec_rows(spark)
     return specs.join(profiles, ["table_name", "column_name"], "left").select(
         "table_name", "position", "column_name", "declared_type", "fill_when_null", "is_key", "max_length",
         "observed_type", "null_rows", "max_observed_length",

@@ -25,7 +25,7 @@ from tillroll.operators.aggregates import (
 from tillroll.operators.cleaning import all_not_null, staged_lines
 from tillroll.operators.joins import sum_through_dimension, with_calendar
 from tillroll.plans.weekly import WEEKLY_SALES_SQL, WEEKLY_SALES_WITH_BATCH_SQL, lines_in_weeks
-from tillroll.session import checked_broadcast, ensure_utc, read_table
+from tillroll.session import ensure_utc, read_table
 from tillroll.specs import SALES_MEASURES, WEEKLY_SALES_GRAIN
 
 MEASURE_SUMS = {f"total_{m}": m for m in SALES_MEASURES}
@@ -283,7 +283,7 @@ FROM wi cur LEFT JOIN wi prev ON prev.pos_site_id = cur.pos_site_id AND prev.wee
 
 def week_over_week_sales(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each site's weekly sales dollars beside its dollars in the previous calendar week."""
-    weeks = _site_week_dollars(spark, data_dir).join(checked_broadcast(calendar_week_index(_calendar(spark, data_dir))), "fsclwk_id")
+    weeks = _site_week_dollars(spark, data_dir).join(calendar_week_index(_calendar(spark, data_dir)), "fsclwk_id")
     previous = Window.partitionBy("pos_site_id").orderBy("week_index").rangeBetween(-1, -1)
     prev = F.sum("week_dollars").over(previous).cast(TOTAL_TYPE)
     out = weeks.select("pos_site_id", "fsclwk_id", "week_dollars", prev.alias("prev_week_dollars"))
@@ -312,7 +312,7 @@ def moving_four_week_sales(spark: SparkSession, data_dir: str) -> DataFrame:
     """Four-calendar-week moving sales dollars per SKU, across fiscal years."""
     lines = _qualifying(spark, data_dir)
     weeks = lines.groupBy("sku_id", "fsclwk_id").agg(exact_sum("sales_dollars", "week_dollars"))
-    indexed = weeks.join(checked_broadcast(calendar_week_index(_calendar(spark, data_dir))), "fsclwk_id")
+    indexed = weeks.join(calendar_week_index(_calendar(spark, data_dir)), "fsclwk_id")
     window = Window.partitionBy("sku_id").orderBy("week_index").rangeBetween(-3, 0)
     return indexed.select(
         *_bigint("sku_id", "fsclwk_id"),
@@ -344,9 +344,7 @@ def prior_year_weekly_sales(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     lines = _lines(spark, data_dir).filter(F.col("pos_site_id").isNotNull())
     days = lines.groupBy("pos_site_id", "fscldt_id").agg(F.sum("sales_dollars").alias("dollars"))
-    cal = checked_broadcast(
-        _calendar(spark, data_dir).filter(F.col("fsclwk_id").isNotNull()).select("fscldt_id", "fsclwk_id", "ly_fscldt_id")
-    )
+    cal = _calendar(spark, data_dir).filter(F.col("fsclwk_id").isNotNull()).select("fscldt_id", "fsclwk_id", "ly_fscldt_id")
     this_year = days.join(cal, "fscldt_id").select(
         "pos_site_id", "fsclwk_id", F.col("dollars").alias("ty"), F.lit(None).cast("decimal(30,2)").alias("ly")
     )
@@ -418,7 +416,7 @@ def rank_skus_in_department(spark: SparkSession, data_dir: str) -> DataFrame:
         *_bigint("fsclyr_id", "dept_id", "sku_id"),
         "dollars",
         F.rank().over(dept.orderBy(F.col("dollars").desc())).cast("int").alias("rank"),
-        (F.col("dollars").cast("double") / F.sum("dollars").over(dept).cast("double")).alias("share"),
+        F.try_divide(F.col("dollars").cast("double"), F.sum("dollars").over(dept).cast("double")).alias("share"),
     )
 
 
@@ -547,7 +545,7 @@ def weekly_margin(spark: SparkSession, data_dir: str) -> DataFrame:
     costs = read_table(spark, data_dir, "fact_averagecosts").select(
         "fscldt_id", "sku_id", F.col("average_unit_landedcost").alias("cost")
     ).filter(F.col("cost").isNotNull() & F.col("fscldt_id").isNotNull() & F.col("sku_id").isNotNull())
-    joined = lines.join(checked_broadcast(costs), ["fscldt_id", "sku_id"], "left")
+    joined = lines.join(costs, ["fscldt_id", "sku_id"], "left")
     costed = F.col("cost").isNotNull() & F.col("sales_units").isNotNull() & F.col("sales_dollars").isNotNull()
     line_cost = F.col("sales_units") * F.col("cost")
     out = joined.groupBy("fsclwk_id", "sku_id").agg(
@@ -585,7 +583,7 @@ def weekly_standard_cost_margin(spark: SparkSession, data_dir: str) -> DataFrame
     costs = read_table(spark, data_dir, "fact_averagecosts").select(
         "fscldt_id", "sku_id", F.col("average_unit_standardcost").alias("std"), F.col("average_unit_landedcost").alias("landed")
     ).filter(all_not_null(("fscldt_id", "sku_id", "std", "landed")))
-    joined = lines.join(checked_broadcast(costs), ["fscldt_id", "sku_id"], "left")
+    joined = lines.join(costs, ["fscldt_id", "sku_id"], "left")
     costed = F.col("std").isNotNull() & F.col("sales_units").isNotNull() & F.col("sales_dollars").isNotNull()
 
     def cents(expr: Column) -> Column:
@@ -753,7 +751,7 @@ def orphan_fact_dates(spark: SparkSession, data_dir: str) -> DataFrame:
         F.count(F.lit(1)).alias("n_lines"), exact_sum("sales_dollars", "total_sales_dollars")
     )
     days = _calendar(spark, data_dir).select("fscldt_id").filter(F.col("fscldt_id").isNotNull()).distinct()
-    out = per_day.join(checked_broadcast(days), "fscldt_id", "left_anti")
+    out = per_day.join(days, "fscldt_id", "left_anti")
     return out.select(*_bigint("fscldt_id"), "n_lines", "total_sales_dollars")
 
 

@@ -16,12 +16,9 @@ from tillroll.operators.cleaning import drop_null_keys, staged_lines
 from tillroll.operators.joins import rows_not_in
 from tillroll.plans.publish import current_path, publish
 from tillroll.session import (
-    DEFAULT_BROADCAST_ROWS,
-    checked_broadcast,
     ensure_utc,
     new_work_dir,
     read_table,
-    row_count_at_most,
     utc_literal,
 )
 from tillroll.specs import MVIEW_WEEKLY_SALES, SALES_MEASURES, WEEKLY_SALES_GRAIN
@@ -138,25 +135,17 @@ def build_aggregate(lines: DataFrame, calendar: DataFrame, at) -> DataFrame:
     return stamp(weekly_sales_of(lines, calendar), at).select(*AGGREGATE_COLUMNS)
 
 
-# Up to this many business days are pushed to the scan as a literal IN list.
-MAX_PUSHED_DAYS = 20_000
-
-
 def lines_in_weeks(lines: DataFrame, calendar: DataFrame, weeks: DataFrame) -> DataFrame:
     """Lines whose business day falls in one of ``weeks``.
 
-    The weeks are turned into their business days through the (small)
-    calendar.  A bounded day set becomes a literal ``IN`` filter on
+    The weeks are turned into their business days through the calendar, so
+    there are at most 366 for each year.  They become a literal ``IN`` filter on
     ``fscldt_id`` that reaches the Parquet scan: row groups of other days are
     skipped, and day-partitioned staging is pruned before any file is read.
-    A larger set falls back to a size-checked broadcast semi join.
     """
     days = calendar.select("fscldt_id", "fsclwk_id").join(weeks, "fsclwk_id", "left_semi").select("fscldt_id")
     days = days.filter(F.col("fscldt_id").isNotNull()).distinct()
-    if row_count_at_most(days, MAX_PUSHED_DAYS):
-        day_list = sorted(r[0] for r in days.collect())
-        return lines.filter(F.col("fscldt_id").isin(day_list))
-    return lines.join(checked_broadcast(days), "fscldt_id", "left_semi")
+    return lines.filter(F.col("fscldt_id").isin(sorted(r[0] for r in days.collect())))
 
 
 def refresh_aggregate(current: DataFrame, staged: DataFrame, calendar: DataFrame, at, changed: DataFrame | None = None) -> DataFrame:
@@ -169,7 +158,9 @@ def refresh_aggregate(current: DataFrame, staged: DataFrame, calendar: DataFrame
     """
     weeks = affected_weeks(changed if changed is not None else staged, calendar)
     kept = rows_not_in(current, weeks)
-    fresh = build_aggregate(lines_in_weeks(staged, calendar, weeks), calendar, at)
+    # A day can lie in two weeks, so the calendar too is restricted to the touched ones.
+    touched = calendar.join(weeks, "fsclwk_id", "left_semi")
+    fresh = build_aggregate(lines_in_weeks(staged, calendar, weeks), touched, at)
     return kept.select(*AGGREGATE_COLUMNS).unionByName(fresh)
 
 
@@ -190,7 +181,7 @@ class WeeklySalesTable:
         """Create the (empty) table in the catalog when nothing was published yet."""
         if self._path is None and current_path(self.spark, self.root) is None:
             typed_nulls = ", ".join(f"CAST(NULL AS {c.type}) AS `{c.name}`" for c in MVIEW_WEEKLY_SALES.columns)
-            self.spark.sql(f"CREATE OR REPLACE VIEW {self.view} AS SELECT {typed_nulls} WHERE false")
+            self.spark.sql(f"CREATE VIEW IF NOT EXISTS {self.view} AS SELECT {typed_nulls} WHERE false")
 
     def publish(self, df: DataFrame) -> str:
         self._path = publish(self.spark, df.select(*AGGREGATE_COLUMNS), self.root, ("fsclwk_id",), self.view, AGGREGATE_SELECT)
@@ -299,8 +290,6 @@ def backfill_weeks(
         if "PATH_NOT_FOUND" not in str(exc) and "does not exist" not in str(exc):
             raise
     week_days = calendar.filter(F.col("fsclwk_id").isNotNull() & F.col("fscldt_id").isNotNull())
-    if not row_count_at_most(week_days, DEFAULT_BROADCAST_ROWS):
-        raise ValueError("calendar too large to plan a week-by-week backfill")
     # Weeks without lines produce no rows, so only weeks the lines touch are planned.
     touched = affected_weeks(lines, calendar)
     plan: dict[int, list[int]] = {}
@@ -335,7 +324,7 @@ def backfilled_rows(spark: SparkSession, root: str) -> DataFrame:
         if "PATH_NOT_FOUND" in str(exc) or "does not exist" in str(exc) or "UNABLE_TO_INFER_SCHEMA" in str(exc):
             return spark.createDataFrame([], WEEKLY_SALES_SCHEMA)
         raise
-    rows = rows.withColumn("fsclwk_id", F.col("fsclwk_id").cast("bigint")).join(checked_broadcast(finished), "fsclwk_id", "left_semi")
+    rows = rows.withColumn("fsclwk_id", F.col("fsclwk_id").cast("bigint")).join(finished, "fsclwk_id", "left_semi")
     return rows.select(*[F.col(c).cast(WEEKLY_SALES_TYPES[c]).alias(c) for c in cols])
 
 

@@ -1,4 +1,4 @@
-"""Session-level helpers: time zone, shared work folders and size-checked broadcasts."""
+"""Session-level helpers: time zone, shared work folders and table reads."""
 
 from __future__ import annotations
 
@@ -9,10 +9,6 @@ import uuid
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-# A dimension side is broadcast only when it has at most this many rows; larger
-# sides are left to the planner (sort-merge join, with AQE skew splitting).
-DEFAULT_BROADCAST_ROWS = 1_000_000
-
 
 def ensure_utc(spark: SparkSession) -> None:
     """All timestamps are UTC wall-clock values; make the session agree."""
@@ -52,20 +48,6 @@ def new_work_dir(spark: SparkSession, purpose: str) -> str:
     return path
 
 
-def row_count_at_most(df: DataFrame, max_rows: int) -> bool:
-    """True when ``df`` has no more than ``max_rows`` rows; reads at most max_rows + 1."""
-    return df.limit(max_rows + 1).count() <= max_rows
-
-
-def checked_broadcast(df: DataFrame, max_rows: int = DEFAULT_BROADCAST_ROWS) -> DataFrame:
-    """Mark ``df`` for broadcast only when its row count is proven small.
-
-    Otherwise it is returned unchanged and the planner picks the join, so a
-    dimension that grows with the data never swamps executor memory.
-    """
-    return F.broadcast(df) if row_count_at_most(df, max_rows) else df
-
-
 def spread_for_write(df: DataFrame) -> DataFrame:
     """Spread a frame over all cores before a write when it has fewer partitions than cores.
 

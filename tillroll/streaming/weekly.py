@@ -17,7 +17,7 @@ from pyspark.sql import types as T
 from tillroll.operators.aggregates import REQUIRED_GRAIN, cast_ids, exact_sum
 from tillroll.operators.cleaning import staged_lines
 from tillroll.plans.publish import publish, read_current
-from tillroll.session import checked_broadcast, ensure_utc
+from tillroll.session import ensure_utc
 from tillroll.specs import SALES_MEASURES, WEEKLY_SALES_GRAIN
 
 TOTALS = [f"total_{m}" for m in SALES_MEASURES]
@@ -50,7 +50,7 @@ def weekly_sales_stream(
     """Start the stream keeping the weekly aggregate under ``table_root`` current; returns the query."""
     ensure_utc(spark)
     lines = staged_lines(spark.readStream.schema(schema).option("maxFilesPerTrigger", files_per_batch).parquet(source_dir))
-    cal = checked_broadcast(calendar.select("fscldt_id", "fsclwk_id").filter(F.col("fscldt_id").isNotNull()))
+    cal = calendar.select("fscldt_id", "fsclwk_id").filter(F.col("fscldt_id").isNotNull())
     dated = lines.join(cal, "fscldt_id").filter(" AND ".join(f"{c} IS NOT NULL" for c in REQUIRED_GRAIN))
     totals = dated.groupBy(*WEEKLY_SALES_GRAIN).agg(*[exact_sum(m, f"total_{m}") for m in SALES_MEASURES])
 
