@@ -1,8 +1,16 @@
 from __future__ import annotations
 
+import csv
+import glob
+import gzip
+import re
+
 from rowcheck import assert_same_rows, duck_rows, spark_rows
 
 from tillroll.plans import cleaning
+from tillroll.session import read_table
+from tillroll.sources.extracts import extract_path
+from tillroll.specs import STAGING_TABLES
 
 CLEAN_TYPES = [
     "bigint", "int", "string", "timestamp_ntz", "bigint", "bigint", "bigint", "bigint",
@@ -61,9 +69,25 @@ def test_upsert_matches_duckdb_sql(spark, sf001):
     assert_same_rows(spark_rows(df), duck_rows(sf001, cleaning.UPSERT_STAGED_TRANSACTIONS_SQL))
 
 
-def test_clean_all_tables_reports_every_table(spark, sf001):
-    report = {r.table_name: (r.rows_read, r.rows_written) for r in cleaning.clean_all_tables(spark, sf001).collect()}
-    assert len(report) == 10
-    expected = duck_rows(sf001, "SELECT count(*), count(*) FILTER (WHERE order_id IS NOT NULL AND line_id IS NOT NULL) FROM fact_transactions")[0]
-    assert report["fact_transactions"] == expected
-    assert report["hier_clnd"][0] == duck_rows(sf001, "SELECT count(*) FROM hier_clnd")[0][0]
+def test_landed_extracts_are_cleaned_into_csv_files(spark, sf001, scratch_dir):
+    for spec in STAGING_TABLES:
+        rows = read_table(spark, sf001, spec.name).select(*spec.column_names)
+        rows.write.options(sep="|", header="true", escape='"', compression="gzip").csv(extract_path(scratch_dir, spec))
+    report = cleaning.clean_extracts(spark, scratch_dir, f"{scratch_dir}/transformed")
+    report = {r.table_name: (r.rows_read, r.rows_written) for r in report.collect()}
+    for spec in STAGING_TABLES:
+        keys = " AND ".join(f"{k} IS NOT NULL" for k in spec.keys)
+        assert report[spec.name] == duck_rows(sf001, f"SELECT count(*), count(*) FILTER (WHERE {keys}) FROM {spec.name}")[0]
+
+        files = glob.glob(f"{scratch_dir}/transformed/{spec.name}/*.csv.gz")
+        rows = []
+        for name in files:
+            with gzip.open(name, "rt", encoding="utf-8", newline="") as lines:
+                header, *more = csv.reader(lines)
+            assert header == spec.column_names
+            rows += more
+        assert len(rows) == report[spec.name][1]
+        if spec.name == "fact_transactions":
+            times = {r[3] for r in rows} - {"\\N"}
+            assert times and all(re.fullmatch(r"\d{4}-\d\d-\d\d \d\d:\d\d:\d\d\.\d{6}", t) for t in times)
+            assert "UNKNOWN" in {r[2] for r in rows} and "\\N" not in {r[2] for r in rows}

@@ -75,9 +75,12 @@ def test_posting_times_parse_to_utc(spark, values):
     assert got == rendered
 
 
-# Text with the characters CSV hand-offs get wrong: quotes, commas, pipes, no-break
-# spaces, padding and non-Latin letters.  Empty strings are left out (they read back as NULL).
-awkward_text = st.text(alphabet=st.sampled_from(list('ab ,"| é中\\\'\t')), min_size=1, max_size=30)
+# Text with what CSV hand-offs get wrong: quotes, commas, pipes, no-break spaces, padding,
+# line ends, non-Latin letters, empty texts and texts that look like the NULL marker.
+awkward_text = st.one_of(
+    st.text(alphabet=st.sampled_from(list('ab ,"|\u00a0é中\\\'\t\n\r')), max_size=30),
+    st.sampled_from(["\\N", "\\\\N", "\r\n", "N"]),
+)
 
 
 @SLOW

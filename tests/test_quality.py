@@ -32,6 +32,8 @@ def test_describe_table_specs_covers_every_declared_column(spark, sf001):
     assert len(rows) == sum(len(s.columns) for s in quality.ALL_SPECS)
     by_col = {(r.table_name, r.column_name): r for r in rows}
     assert by_col[("fact_transactions", "order_id")].is_key
+    assert by_col[("fact_transactions", "dt")].declared_type == "TIMESTAMP_NTZ"
+    assert by_col[("fact_transactions", "dt")].nullable and not by_col[("fact_transactions", "order_id")].nullable
     assert by_col[("hier_prod", "sku_label")].max_length == 255
     assert by_col[("hier_prod", "sku_label")].max_observed_length > 255
     assert by_col[("mview_weekly_sales", "last_updated")].null_rows == 0

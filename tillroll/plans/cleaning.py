@@ -9,8 +9,8 @@ from tillroll.functions.dates import day_key_to_date
 from tillroll.functions.timestamps import parse_posting_time
 from tillroll.operators.cleaning import all_not_null, clean_table, clean_transactions as clean_lines, drop_null_keys
 from tillroll.plans.publish import publish, read_current
-from tillroll.session import ensure_utc, new_work_dir, read_table, spread_for_write
-from tillroll.sources.extracts import read_cleaned, write_cleaned
+from tillroll.session import ensure_utc, new_work_dir, read_table
+from tillroll.sources.extracts import extract_path, read_cleaned, read_extract, write_cleaned
 from tillroll.specs import FACT_TRANSACTIONS, STAGING_TABLES
 
 TRANSACTION_COLUMNS = FACT_TRANSACTIONS.column_names
@@ -222,7 +222,7 @@ def clean_all(spark: SparkSession, tables: dict[str, DataFrame], target_root: st
     for spec in STAGING_TABLES:
         df = tables[spec.name]
         cleaned = clean_table(df, spec, policy)
-        write_cleaned(spread_for_write(cleaned) if spec.is_fact else cleaned, target_root, spec.name)
+        write_cleaned(cleaned, target_root, spec.name)
         cond = all_not_null(spec.keys)
         reports.append(
             df.agg(
@@ -241,7 +241,10 @@ def read_staging_tables(spark: SparkSession, data_dir: str) -> dict[str, DataFra
     return {spec.name: read_table(spark, data_dir, spec.name) for spec in STAGING_TABLES}
 
 
-def clean_all_tables(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Clean the ten retail tables, write each as gzip CSV, report rows read and written."""
-    root = new_work_dir(spark, "transformed")
-    return clean_all(spark, read_staging_tables(spark, data_dir), root)
+def clean_extracts(spark: SparkSession, landing_root: str, target_root: str, policy: str = "strings") -> DataFrame:
+    """Clean the ten extracts landed as ``<landing_root>/a.b.dlm.gz`` into gzip CSV under ``target_root``.
+
+    Reports rows read and written per table.
+    """
+    extracts = {spec.name: read_extract(spark, extract_path(landing_root, spec), spec) for spec in STAGING_TABLES}
+    return clean_all(spark, extracts, target_root, policy)

@@ -12,9 +12,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from tillroll.operators.cleaning import clean_table, drop_null_keys, staged_lines
+from tillroll.operators.cleaning import clean_table, drop_null_keys, normalize_timestamps, staged_lines
 from tillroll.plans.cleaning import clean_all, read_staging_tables
-from tillroll.plans.warehouse import load_cleaned_tables, staging_row_counts as counts_of
+from tillroll.plans.warehouse import load_cleaned_tables, staged_type, staging_row_counts as counts_of
 from tillroll.plans.weekly import build_aggregate, utc_now
 from tillroll.session import ensure_utc, new_work_dir
 from tillroll.specs import ALL_SPECS, FACT_TRANSACTIONS, MVIEW_WEEKLY_SALES, STAGING_TABLES, TableSpec
@@ -153,9 +153,9 @@ def staging_row_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def spec_rows(spark: SparkSession, specs: tuple[TableSpec, ...] = ALL_SPECS) -> DataFrame:
-    """One row per declared column: position, declared type, fill flag, key membership, length limit."""
+    """One row per declared column: position, staged type, nullability, fill flag, key membership, length limit."""
     rows = [
-        (s.name, i + 1, c.name, c.ddl_type, c.nullable, c.name in s.keys, c.max_length)
+        (s.name, i + 1, c.name, staged_type(s, c), c.name not in s.keys, c.nullable, c.name in s.keys, c.max_length)
         for s in specs
         for i, c in enumerate(s.columns)
     ]
@@ -165,6 +165,7 @@ def spec_rows(spark: SparkSession, specs: tuple[TableSpec, ...] = ALL_SPECS) ->
             T.StructField("position", T.IntegerType()),
             T.StructField("column_name", T.StringType()),
             T.StructField("declared_type", T.StringType()),
+            T.StructField("nullable", T.BooleanType()),
             T.StructField("fill_when_null", T.BooleanType()),
             T.StructField("is_key", T.BooleanType()),
             T.StructField("max_length", T.IntegerType()),
@@ -203,10 +204,11 @@ def describe_table_specs(spark: SparkSession, data_dir: str) -> DataFrame:
     tables[MVIEW_WEEKLY_SALES.name] = build_aggregate(
         staged_lines(tables[FACT_TRANSACTIONS.name]), tables["hier_clnd"], utc_now()
     )
+    tables[FACT_TRANSACTIONS.name] = normalize_timestamps(tables[FACT_TRANSACTIONS.name])
     profiles = _union([column_profile(tables[s.name], s.name) for s in ALL_SPECS])
     specs = spec_rows(spark)
     return specs.join(profiles, ["table_name", "column_name"], "left").select(
-        "table_name", "position", "column_name", "declared_type", "fill_when_null", "is_key", "max_length",
+        "table_name", "position", "column_name", "declared_type", "nullable", "fill_when_null", "is_key", "max_length",
         "observed_type", "null_rows", "max_observed_length",
     )
 

@@ -48,21 +48,6 @@ def new_work_dir(spark: SparkSession, purpose: str) -> str:
     return path
 
 
-def spread_for_write(df: DataFrame) -> DataFrame:
-    """Spread a frame over all cores before a write when it has fewer partitions than cores.
-
-    A gzip file cannot be split on read, so a table written by two tasks is
-    read by two tasks forever after.  Large inputs already have more
-    partitions than cores and pass through untouched (no extra shuffle).
-    """
-    try:
-        cores = df.sparkSession.sparkContext.defaultParallelism
-        partitions = df.rdd.getNumPartitions()
-    except Exception:  # sessions without a local SparkContext (Spark Connect)
-        return df
-    return df.repartition(cores) if partitions < cores else df
-
-
 def utc_literal(at) -> Column:
     """A ``timestamp_ntz`` literal for a UTC wall-clock ``datetime`` (or its ISO text).
 
