@@ -106,6 +106,8 @@ def mix_sources(docs: DataFrame) -> DataFrame:
 def _corrected(plan: DataFrame, path: str) -> DataFrame:
     """Add or take away one copy in each source, of the document that brings it closest to its target."""
     gaps = plan.groupBy("rank").agg((F.first("target") - F.sum(F.col("copies") * F.col("size"))).alias("gap"))
+    # One row per source.  Read back from a file its size is known, so documents are not shuffled by source.
+    gaps = stored(gaps, f"{path}-gaps")
     gap, size, copies = F.col("gap"), F.col("size"), F.col("copies")
     able = F.when(gap > 0, copies < MOST_COPIES).otherwise(copies > 0) & (size > 0) & (size < 2 * F.abs(gap))
     best = F.min(F.struct(F.abs(F.abs(gap) - size).alias("left"), F.col("doc_id"), F.col("row"), F.signum(gap).cast("int").alias("change")))
