@@ -27,12 +27,12 @@ MIN_VALUE = 8
 
 # Parts that are no secret on their own.
 IDENTIFIER = re.compile(
-    r"""\b(?:user(?:name)?|login|account|client_?id|access_?key(?:_?id)?)["']?\x20*[:=]\x20*["']?[A-Za-z0-9@._-]{3,}""",
+    r"""(?<![A-Za-z0-9])(?:user(?:name)?|login|account|client_?id|(?<!secret_)access_?key(?:_?id)?)["']?\x20*[:=]\x20*["']?[A-Za-z0-9@._-]{3,}""",
     re.IGNORECASE | re.ASCII,
 )
 KEY = re.compile(r"(?<![A-Za-z0-9+/_-])(?=[a-z0-9+/_-]*[A-Z])(?=[A-Z0-9+/_-]*[a-z])(?=[A-Za-z+/_-]*[0-9])[A-Za-z0-9+/_-]{20,}={0,2}", re.ASCII)
 ENDPOINT = re.compile(
-    r"""\b(?:(?:https?|s3|ftp|jdbc:[a-z]+|postgres|mysql|redis|mongodb)://[^\s"'<>]{4,}|(?:host|endpoint|server)["']?\x20*[:=]\x20*["']?[A-Za-z0-9._-]{4,})""",
+    r"""(?<![A-Za-z0-9])(?:(?:https?|s3|ftp|jdbc:[a-z]+|postgres|mysql|redis|mongodb)://[^\s"'<>]{4,}|(?:host|endpoint|server)["']?\x20*[:=]\x20*["']?[A-Za-z0-9._-]{4,})""",
     re.IGNORECASE | re.ASCII,
 )
 #: Characters between a weak key and the part that makes it a credential.
