@@ -15,14 +15,13 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tillroll.llm.groups import possibly_named
 from tillroll.llm.texts import text_function, window_hashes, word_hashes
 from tillroll.session import read_table
 
 BUCKET_BITS = 16
 GRAM = 4
 SYMBOLS = "#*$%&|<>"
-# Trusted documents used to fit the target; a hash of the id picks them when there are more.
-MAX_TRUSTED = 20_000
 MIN_SCORE = -0.6
 MIN_WORDS = 50
 MAX_REPEAT_PERCENT = 50
@@ -40,7 +39,7 @@ def gram_buckets(data: bytes) -> Iterator[np.ndarray]:
 
 
 def _count_grams(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Per task: how often each bucket occurs in all texts and in trusted ones."""
+    """Per task: how often each bucket occurs in rows of the corpus and in those marked as trusted."""
     counts = np.zeros((2, 1 << BUCKET_BITS), dtype=np.int64)
     waiting: tuple[list, list] = ([], [])
     size = [0, 0]
@@ -54,32 +53,30 @@ def _count_grams(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         for text, trusted in zip(batch.column(0).to_pylist(), batch.column(1).to_pylist()):
             for grams in gram_buckets((text or "").encode()):
-                for k in (0, 1) if trusted else (0,):
-                    waiting[k].append(grams)
-                    size[k] += len(grams)
-                    if size[k] > 1 << 21:
-                        flush(k)
+                k = int(trusted)
+                waiting[k].append(grams)
+                size[k] += len(grams)
+                if size[k] > 1 << 21:
+                    flush(k)
     flush(0)
     flush(1)
-    seen = np.flatnonzero(counts[0])
+    seen = np.flatnonzero(counts.any(axis=0))
     yield pa.RecordBatch.from_arrays(
         [pa.array(seen.astype(np.int32)), pa.array(counts[0][seen]), pa.array(counts[1][seen])],
         names=["bucket", "corpus", "target"],
     )
 
 
-def fit_log_ratio(docs: DataFrame, trusted: DataFrame, max_trusted: int = MAX_TRUSTED) -> np.ndarray:
+def fit_log_ratio(docs: DataFrame, trusted: DataFrame) -> np.ndarray:
     """Log ratio target / corpus for every bucket; all zero when nothing is trusted.
 
-    The corpus side covers every text of ``docs``.  ``trusted`` holds doc_id;
-    at most ``max_trusted`` of them are used, which also bounds the broadcast.
+    The corpus side covers every text of ``docs``, the target side every one
+    whose doc_id is in ``trusted``, so that rare kinds of text are in both.
     """
-    ids = (
-        trusted.select("doc_id").where("doc_id IS NOT NULL").distinct()
-        .orderBy(F.xxhash64("doc_id"), "doc_id").limit(max_trusted)
-        .withColumn("trusted", F.lit(True))
-    )
-    marked = docs.select("doc_id", "text").join(F.broadcast(ids), "doc_id", "left").select("text", "trusted")
+    ids = trusted.select(F.col("doc_id").cast(docs.schema["doc_id"].dataType)).where("doc_id IS NOT NULL").distinct()
+    # Only texts that may be trusted are joined, so the others are never shuffled.
+    target = possibly_named(docs.select("doc_id", "text"), "doc_id", ids).join(ids, "doc_id")
+    marked = docs.select("text", F.lit(False).alias("trusted")).union(target.select("text", F.lit(True)))
     per_task = marked.mapInArrow(_count_grams, "bucket int, corpus long, target long")
     # At most 2**BUCKET_BITS rows reach the driver, whatever the corpus holds.
     rows = per_task.groupBy("bucket").agg(F.sum("corpus"), F.sum("target")).toArrow()
