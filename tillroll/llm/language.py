@@ -15,7 +15,7 @@ import numpy as np
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillroll.llm.subwords import Words, batches_of, held_out, sampled_ids, texts_function, words_of
+from tillroll.llm.subwords import Words, batches_of, held_out, sampled_ids_of_each, texts_function, words_of
 from tillroll.session import read_table
 
 ORDERS = (3,)
@@ -23,7 +23,7 @@ BITS = 17
 #: Words of a chain; longer texts are several chains.
 CHAIN = 64
 EPOCHS = 3
-#: Most documents that the field is fitted on, and their greatest length.
+#: Documents of each language that the field is fitted on, and how much of each is read.
 SAMPLE = 3_000
 SAMPLE_CHARS = 100_000
 UNKNOWN = "und"
@@ -106,9 +106,9 @@ def train(texts: list[str], language: np.ndarray, count: int, seed: int = 7) ->
 
 
 def fit(docs: DataFrame, most: int = SAMPLE) -> tuple[list[str], np.ndarray, np.ndarray]:
-    """Languages, feature weights and switch scores from at most ``most`` documents that are not held out."""
-    ids = sampled_ids(docs, "lang", most)
-    texts = docs.select("doc_id", "text").where(F.length("text") <= SAMPLE_CHARS)
+    """Languages, feature weights and switch scores from about ``most`` documents of each language that are not held out."""
+    ids = sampled_ids_of_each(docs, "lang", most)
+    texts = docs.where("text IS NOT NULL").select("doc_id", F.substring("text", 1, SAMPLE_CHARS).alias("text"))
     sample = texts.join(F.broadcast(ids), "doc_id").orderBy("doc_id", "text").toArrow()
     names = sorted(set(sample["lang"].to_pylist()))
     language = np.array([names.index(x) for x in sample["lang"].to_pylist()], dtype=int)

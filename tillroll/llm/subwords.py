@@ -96,7 +96,20 @@ def held_out(doc_id: str = "doc_id"):
     return F.coalesce(F.crc32(F.col(doc_id).cast("string").cast("binary")) % 4 == 2, F.lit(False))
 
 
+def _labelled(rows: DataFrame, label: str) -> DataFrame:
+    known = rows.select("doc_id", label).where(F.col("doc_id").isNotNull() & F.col(label).isNotNull() & ~held_out())
+    return known.dropDuplicates(["doc_id"])
+
+
 def sampled_ids(rows: DataFrame, label: str, most: int) -> DataFrame:
     """At most ``most`` rows of doc_id and label outside the held-out part, picked by a hash of the id."""
-    known = rows.select("doc_id", label).where(F.col("doc_id").isNotNull() & F.col(label).isNotNull() & ~held_out())
-    return known.dropDuplicates(["doc_id"]).orderBy(F.xxhash64("doc_id"), "doc_id").limit(most)
+    return _labelled(rows, label).orderBy(F.xxhash64("doc_id"), "doc_id").limit(most)
+
+
+def sampled_ids_of_each(rows: DataFrame, label: str, size: int) -> DataFrame:
+    """Like ``sampled_ids``, but about ``size`` rows of each label, and all rows of labels that have no more."""
+    known = _labelled(rows, label)
+    counts = known.groupBy(label).agg(F.count("*").alias("__rows"))
+    # The hash as a number from 0 to 1 picks rows where they lie, so a frequent label does not meet in one task.
+    place = F.xxhash64("doc_id") / F.lit(2.0**64) + 0.5
+    return known.join(F.broadcast(counts), label).where(place * F.col("__rows") <= size).select("doc_id", label)
