@@ -6,7 +6,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 #: What one task compares: a tree's node and two of its blocks.
@@ -18,24 +18,35 @@ def stored(df: DataFrame, path: str) -> DataFrame:
     return df.sparkSession.read.parquet(path)
 
 
-#: Bits of the filter that finds rows by number; its broadcast takes an eighth of that in bytes.
-FILTER_BITS = 1 << 26
+#: Bits of a bitmap of ids: about sixteen for each id, so few others pass, and 128 MB at most.
+BITS_PER_ID = 16
+MOST_BITS = 1 << 30
 
 
-def possibly_named(rows: DataFrame, column: str, ids: DataFrame) -> DataFrame:
-    """All rows whose ``column`` is in the one column of ``ids``, and a few others, without a shuffle of ``rows``.
+def _spot(column: str, bits: int) -> Column:
+    return F.pmod(F.xxhash64(column), F.lit(bits)) + 1
 
-    The ids set bits of a bitmap of fixed size, which is broadcast.
-    """
-    def spot(name: str):
-        return F.pmod(F.xxhash64(name), F.lit(FILTER_BITS)) + 1
 
-    bits = ids.select(spot(ids.columns[0]).alias("__spot")).groupBy(F.bitmap_bucket_number("__spot").alias("__part"))
-    bits = bits.agg(F.bitmap_construct_agg(F.bitmap_bit_position("__spot")).alias("__bits"))
-    at = F.bitmap_bit_position(spot(column))
+def with_hint(rows: DataFrame, column: str, ids: DataFrame, hint: str) -> DataFrame:
+    """``rows`` with a boolean column ``hint``: false only where ``column`` is not in the one column of ``ids``.
+
+    A few other rows are true as well.  The ids set bits of a bitmap, which is
+    broadcast, so ``rows`` are not shuffled.  Too many ids for the largest bitmap
+    only make more rows true.
+    """
+    bits = min(MOST_BITS, 1 << max(20, (BITS_PER_ID * ids.count()).bit_length()))
+    spots = ids.select(_spot(ids.columns[0], bits).alias("__spot"))
+    parts = spots.groupBy(F.bitmap_bucket_number("__spot").alias("__part"))
+    parts = parts.agg(F.bitmap_construct_agg(F.bitmap_bit_position("__spot")).alias("__bits"))
+    at = F.bitmap_bit_position(_spot(column, bits))
     byte = F.conv(F.hex(F.substring("__bits", (at / 8).cast("int") + 1, F.lit(1))), 16, 10).cast("long")
-    found = rows.join(F.broadcast(bits), F.bitmap_bucket_number(spot(column)) == F.col("__part"))
-    return found.where(F.getbit(byte, (at % 8).cast("int")) == 1).select(*rows.columns)
+    found = rows.join(F.broadcast(parts), F.bitmap_bucket_number(_spot(column, bits)) == F.col("__part"), "left")
+    return found.withColumn(hint, F.coalesce(F.getbit(byte, (at % 8).cast("int")) == 1, F.lit(False))).drop("__part", "__bits")
+
+
+def possibly_named(rows: DataFrame, column: str, ids: DataFrame) -> DataFrame:
+    """All rows whose ``column`` is in the one column of ``ids``, and a few others, without a shuffle of ``rows``."""
+    return with_hint(rows, column, ids, "__named").where("__named").drop("__named")
 
 
 def in_blocks(meetings: DataFrame) -> DataFrame:

@@ -17,6 +17,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tillroll.llm.groups import stored, with_hint
 from tillroll.llm.texts import text_function
 from tillroll.session import new_work_dir, read_table
 
@@ -152,15 +153,21 @@ def without_lines(text: Column, keys: Column) -> Column:
     return build(F.struct(text.alias("text"), keys.alias("keys")))
 
 
-def drop_repeated_lines(docs: DataFrame, bits: int = FILTER_BITS) -> DataFrame:
-    """``docs`` with a struct column ``left``: n_lines, n_dropped and the remaining text.
+def drop_repeated_lines(docs: DataFrame, bits: int = FILTER_BITS, name: str = "left") -> DataFrame:
+    """``docs`` with a struct column ``name``: n_lines, n_dropped and the remaining text.
 
     One row comes back for every row, also for a NULL text, which counts as one
     empty line, and for a text that loses all its lines, which becomes empty.
+    Rows that share a doc_id are one document: its lines stay or go in all of them.
+    Only documents that lose lines are shuffled.
     """
-    drop = lines_to_drop(docs, bits).withColumnRenamed("doc_id", "__doc")
-    joined = docs.join(drop, F.col("doc_id") == F.col("__doc"), "left")
-    return joined.select(*(docs[c] for c in docs.columns), without_lines(docs["text"], drop["keys"]).alias("left"))
+    drop = stored(lines_to_drop(docs, bits), new_work_dir(docs.sparkSession, "line-dedup") + "/drop")
+    drop = drop.select(F.col("doc_id").alias("__doc"), F.col("keys").alias("__keys"))
+    hinted = with_hint(docs, "doc_id", drop.select("__doc"), "__loses")
+    changed = hinted.where("__loses").join(drop, F.col("doc_id") == F.col("__doc"), "left").drop("__doc")
+    unchanged = hinted.where("NOT __loses").withColumn("__keys", F.lit(None).cast("array<binary>"))
+    parts = [part.withColumn("__left", without_lines(F.col("text"), F.col("__keys"))) for part in (changed, unchanged)]
+    return parts[0].union(parts[1]).select(*docs.columns, F.col("__left").alias(name))
 
 
 def line_report(spark: SparkSession, sf_dir: str) -> DataFrame:
