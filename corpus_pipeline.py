@@ -24,7 +24,7 @@ def keep_good_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Da
 
 def drop_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """All documents, without lines that others repeat; n_chars follows the text."""
-    left = line_dedup.drop_repeated_lines(docs).withColumn("text", F.col("left.text"))
+    left = line_dedup.drop_repeated_lines(docs, name="__left").withColumn("text", F.col("__left.text"))
     return left.withColumn("n_chars", F.length("text").cast("long")).select(*docs.columns)
 
 
