@@ -9,9 +9,8 @@ probabilities, and a text has the language that most of its words have.
 
 from __future__ import annotations
 
-import re
-
 import numpy as np
+import regex
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -23,11 +22,13 @@ BITS = 17
 #: Words of a chain; longer texts are several chains.
 CHAIN = 64
 EPOCHS = 3
-#: Documents of each language that the field is fitted on, and how much of each is read.
-SAMPLE = 3_000
-SAMPLE_CHARS = 100_000
+#: Documents that the field is fitted on, shared equally by all languages, but at least LEAST_SAMPLE
+#: of each, and how much of each is read.  They are all the driver holds.
+SAMPLE = 12_000
+LEAST_SAMPLE = 50
+SAMPLE_CHARS = 10_000
 UNKNOWN = "und"
-_LETTER = re.compile(r"[^\W\d_]")
+_LETTER = regex.compile(r"\p{L}")
 
 
 def _features(batch: tuple) -> Words:
@@ -105,11 +106,17 @@ def train(texts: list[str], language: np.ndarray, count: int, seed: int = 7) ->
     return weights.astype(np.float32), switch
 
 
-def fit(docs: DataFrame, most: int = SAMPLE) -> tuple[list[str], np.ndarray, np.ndarray]:
-    """Languages, feature weights and switch scores from about ``most`` documents of each language that are not held out."""
-    ids = sampled_ids_of_each(docs, "lang", most)
+def sample_of(docs: DataFrame, most: int = SAMPLE) -> DataFrame:
+    """doc_id, text and lang of about ``most`` documents that are not held out, with every language."""
+    languages = docs.agg(F.count_distinct("lang")).first()[0]
+    ids = sampled_ids_of_each(docs, "lang", max(LEAST_SAMPLE, most // max(1, languages)))
     texts = docs.where("text IS NOT NULL").select("doc_id", F.substring("text", 1, SAMPLE_CHARS).alias("text"))
-    sample = texts.join(F.broadcast(ids), "doc_id").orderBy("doc_id", "text").toArrow()
+    return texts.join(F.broadcast(ids), "doc_id")
+
+
+def fit(docs: DataFrame, most: int = SAMPLE) -> tuple[list[str], np.ndarray, np.ndarray]:
+    """Languages, feature weights and switch scores learned from a sample."""
+    sample = sample_of(docs, most).orderBy("doc_id", "text").toArrow()
     names = sorted(set(sample["lang"].to_pylist()))
     language = np.array([names.index(x) for x in sample["lang"].to_pylist()], dtype=int)
     return names, *train(sample["text"].to_pylist(), language, len(names))

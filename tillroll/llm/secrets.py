@@ -8,7 +8,9 @@ an interval join links those that lie within one scope of the text.
 from __future__ import annotations
 
 import re
-from bisect import bisect_left
+from bisect import bisect_left, bisect_right
+from itertools import accumulate
+from operator import itemgetter
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -52,10 +54,11 @@ def linked_spans(text: str, sure: list[Span]) -> list[Span]:
     """Weak keys that have an identifier or an endpoint within SCOPE, with those parts."""
     taken = sorted(sure)
     starts = [s for s, _, _ in taken]
+    furthest = list(accumulate((end for _, end, _ in taken), max))
 
     def free(start: int, end: int) -> bool:
         k = bisect_left(starts, end)
-        return not k or taken[k - 1][1] <= start
+        return not k or furthest[k - 1] <= start
 
     keys = [(m.start(), m.end(), "key") for m in KEY.finditer(text) if free(m.start(), m.end())]
     if not keys:
@@ -63,21 +66,15 @@ def linked_spans(text: str, sure: list[Span]) -> list[Span]:
     parts = [(m.start(), m.end(), "identifier") for m in IDENTIFIER.finditer(text)]
     parts += [(m.start(), m.end(), "endpoint") for m in ENDPOINT.finditer(text)]
     parts += [span for span in sure if span[2] == "access"]
-    parts.sort()
+    # A part counts before a key by its end and after it by its start, so each has an order of its own.
+    by_start, by_end = sorted(parts), sorted(parts, key=itemgetter(1))
+    part_starts, part_ends = [p[0] for p in by_start], [p[1] for p in by_end]
     linked: set[Span] = set()
-    first = 0
-    longest = max((end - start for start, end, _ in parts), default=0)
     for key in keys:
-        # Both lists are in order, so parts that end before this key's scope are behind all later ones too.
-        while first < len(parts) and parts[first][0] + longest < key[0] - SCOPE:
-            first += 1
-        k = first
-        while k < len(parts) and parts[k][0] <= key[1] + SCOPE:
-            start, end, _ = parts[k]
-            apart = end <= key[0] or start >= key[1]
-            if apart and end >= key[0] - SCOPE:
-                linked |= {key, parts[k]}
-            k += 1
+        near = by_end[bisect_left(part_ends, key[0] - SCOPE) : bisect_right(part_ends, key[0])]
+        near += by_start[bisect_left(part_starts, key[1]) : bisect_right(part_starts, key[1] + SCOPE)]
+        if near:
+            linked.update((key, *near))
     return [span for span in linked if span[2] != "access"]
 
 

@@ -98,7 +98,8 @@ def held_out(doc_id: str = "doc_id"):
 
 def _labelled(rows: DataFrame, label: str) -> DataFrame:
     known = rows.select("doc_id", label).where(F.col("doc_id").isNotNull() & F.col(label).isNotNull() & ~held_out())
-    return known.dropDuplicates(["doc_id"])
+    # A document with several labels keeps the smallest.
+    return known.groupBy("doc_id").agg(F.min(label).alias(label))
 
 
 def sampled_ids(rows: DataFrame, label: str, most: int) -> DataFrame:
