@@ -31,7 +31,7 @@ END = "$"
 #: Words with more letters go by their first LONG letters and a digest, so that a run of a million letters stays small.
 LONG = 200
 #: Words that a task counts before it passes them on.
-WORDS_HELD = 200_000
+WORDS_HELD = 50_000
 
 
 @dataclass(frozen=True)
@@ -58,8 +58,8 @@ def _count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         return out
 
     for batch in batches:
-        for text in batch.column(0).to_pylist():
-            for piece in pieces((text or "").encode().lower()):
+        for text in batch.column(0):
+            for piece in pieces((text.as_py() or "").encode().lower()):
                 counts.update(WORD.findall(piece.decode()))
                 if len(counts) > WORDS_HELD:
                     yield flush()
