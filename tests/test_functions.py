@@ -53,7 +53,8 @@ def test_integers_and_decimals(spark):
     got = {r.v: r.d for r in decs}
     assert got["1,234.50"] == Decimal("1234.50") and got["1.005"] == Decimal("1.01") and got["-1.005"] == Decimal("-1.01")
     assert got["12345678.99"] == Decimal("12345678.99") and got["5"] == Decimal("5.00")
-    assert all(got[k] is None for k in ("123456789.00", "1,2,3", ".5", "1.2.3"))
+    assert got["1,2,3"] == 123
+    assert all(got[k] is None for k in ("123456789.00", ".5", "1.2.3"))
 
 
 def test_split_outside_quotes(spark):

@@ -2,16 +2,19 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from functools import partial
+
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from tillroll.functions.dates import day_key_to_date
 from tillroll.functions.timestamps import parse_posting_time
 from tillroll.operators.cleaning import all_not_null, clean_table, clean_transactions as clean_lines, drop_null_keys
+from tillroll.plans.jobs import side_by_side
 from tillroll.plans.publish import publish, read_current
 from tillroll.session import ensure_utc, new_work_dir, read_table
 from tillroll.sources.extracts import extract_path, read_cleaned, read_extract, write_cleaned
-from tillroll.specs import FACT_TRANSACTIONS, STAGING_TABLES
+from tillroll.specs import FACT_TRANSACTIONS, STAGING_TABLES, TableSpec
 
 TRANSACTION_COLUMNS = FACT_TRANSACTIONS.column_names
 
@@ -214,26 +217,21 @@ def upsert_staged_transactions(spark: SparkSession, data_dir: str) -> DataFrame:
 def clean_all(spark: SparkSession, tables: dict[str, DataFrame], target_root: str, policy: str = "strings") -> DataFrame:
     """Clean each parsed extract and write it as gzip CSV under ``<target_root>/<table>/``.
 
-    Returns one row per table with ``rows_read`` and ``rows_written``,
-    computed by one aggregate over each input (only key columns are read).
+    Returns one row per table with ``rows_read`` and ``rows_written``, counted
+    while writing, so each input is read once.  Tables are cleaned side by side.
     """
     ensure_utc(spark)
-    reports = []
-    for spec in STAGING_TABLES:
-        df = tables[spec.name]
-        cleaned = clean_table(df, spec, policy)
-        write_cleaned(cleaned, target_root, spec.name)
-        cond = all_not_null(spec.keys)
-        reports.append(
-            df.agg(
-                F.count(F.lit(1)).alias("rows_read"),
-                F.count(F.when(cond, F.lit(1))).alias("rows_written"),
-            ).select(F.lit(spec.name).alias("table_name"), "rows_read", "rows_written")
-        )
-    out = reports[0]
-    for r in reports[1:]:
-        out = out.unionByName(r)
-    return out
+
+    def clean_one(spec: TableSpec) -> dict:
+        counts = Observation()
+        complete = F.count_if(all_not_null(spec.keys))
+        rows = tables[spec.name].observe(counts, F.count(F.lit(1)).alias("rows_read"), complete.alias("rows_written"))
+        write_cleaned(clean_table(rows, spec, policy), target_root, spec.name)
+        return counts.get
+
+    counts = side_by_side(spark, {spec.name: partial(clean_one, spec) for spec in STAGING_TABLES})
+    rows = [(name, n["rows_read"], n["rows_written"]) for name, n in counts.items()]
+    return spark.createDataFrame(rows, "table_name string, rows_read bigint, rows_written bigint")
 
 
 def read_staging_tables(spark: SparkSession, data_dir: str) -> dict[str, DataFrame]:

@@ -14,7 +14,7 @@ from pyspark.sql import types as T
 
 from tillroll.operators.cleaning import clean_table, drop_null_keys, normalize_timestamps, staged_lines
 from tillroll.plans.cleaning import clean_all, read_staging_tables
-from tillroll.plans.warehouse import load_cleaned_tables, staged_type, staging_row_counts as counts_of
+from tillroll.plans.warehouse import load_cleaned_tables, staged_type
 from tillroll.plans.weekly import build_aggregate, utc_now
 from tillroll.session import ensure_utc, new_work_dir
 from tillroll.specs import ALL_SPECS, FACT_TRANSACTIONS, MVIEW_WEEKLY_SALES, STAGING_TABLES, TableSpec
@@ -147,9 +147,8 @@ def load_staging(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def staging_row_counts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Row counts of the ten staging tables after a load."""
-    load_staging_tables(spark, data_dir).collect()
-    return counts_of(spark, "staging")
+    """Rows of the ten staging tables, as counted by the load that wrote them."""
+    return load_staging_tables(spark, data_dir).select("table_name", F.col("rows_loaded").alias("n"))
 
 
 def spec_rows(spark: SparkSession, specs: tuple[TableSpec, ...] = ALL_SPECS) -> DataFrame:
