@@ -15,16 +15,18 @@ from rowcheck import assert_same_rows, spark_rows
 
 from tillroll.functions import parse_decimal, parse_posting_time
 from tillroll.operators.cleaning import staged_lines
-from tillroll.plans.weekly import build_aggregate, refresh_aggregate
+from refreshing import refresh_aggregate
+
+from tillroll.plans.weekly import build_aggregate
 from tillroll.sources.extracts import read_cleaned, write_cleaned
 
 SLOW = settings(max_examples=4, deadline=None, suppress_health_check=list(HealthCheck))
 
 
 def _decimal_expected(text):
-    if not re.fullmatch(r"-?(?:[0-9]{1,3}(?:,[0-9]{3})+|[0-9]+)(?:\.[0-9]+)?", text):
-        return None
     plain = text.replace(",", "")
+    if not re.fullmatch(r"-?[0-9]+(?:\.[0-9]+)?", plain):
+        return None
     if len(plain.lstrip("-").split(".")[0]) > 8:
         return None
     return Decimal(plain).quantize(Decimal("0.01"), rounding=ROUND_HALF_UP)

@@ -1,5 +1,6 @@
 from __future__ import annotations
 
+import datetime as dt
 import gzip
 import os
 
@@ -9,6 +10,7 @@ from rowcheck import assert_same_rows, spark_rows
 from tillroll.operators.aggregates import weekly_sales
 from tillroll.operators.cleaning import staged_lines
 from tillroll.plans.scheduled import SalesWarehouse
+from tillroll.plans.store import Store
 from tillroll.specs import FACT_TRANSACTIONS
 
 HEADER = "|".join(FACT_TRANSACTIONS.column_names)
@@ -61,10 +63,10 @@ def test_a_run_without_new_files_writes_nothing(spark, scratch_dir, calendar, wa
     landing = f"{scratch_dir}/landing"
     land(landing, "a", line(2, 20240102, "5.00"))
     warehouse.load_new_files(landing, calendar)
-    before = files(warehouse.root)
-    reopened = SalesWarehouse(spark, warehouse.root, warehouse.name)
+    before = files(warehouse.store.root)
+    reopened = SalesWarehouse(spark, warehouse.store.root, warehouse.name)
     assert reopened.load_new_files(landing, calendar) == []
-    assert files(warehouse.root) == before
+    assert files(warehouse.store.root) == before
 
 
 def test_a_load_stopped_before_its_last_step_is_done_again(spark, scratch_dir, calendar, warehouse, monkeypatch):
@@ -72,13 +74,44 @@ def test_a_load_stopped_before_its_last_step_is_done_again(spark, scratch_dir, c
     land(landing, "a", line(2, 20240102, "5.00"))
     old = spark_rows(warehouse.weekly_sales())
 
-    def stop(self, entry):
+    def stop(self, *changes, commit_id=None):
         raise RuntimeError("stopped")
 
     with monkeypatch.context() as patch:
-        patch.setattr(SalesWarehouse, "_finish", stop)
+        patch.setattr(Store, "commit", stop)
         with pytest.raises(RuntimeError, match="stopped"):
             warehouse.load_new_files(landing, calendar)
     assert_same_rows(spark_rows(warehouse.weekly_sales()), old)
     warehouse.load_new_files(landing, calendar)
     assert {r.fsclwk_id: r.total_sales_dollars for r in warehouse.weekly_sales().collect()}[2] == 5
+
+
+def test_upkeep_merges_files_and_changes_no_row(spark, calendar, warehouse):
+    lines = lambda k: spark.createDataFrame([(k, 1, "Sale", None, 10, 20, 20240102, 1, None, None, None, None, None)], FACT_TRANSACTIONS.schema())
+    for k in range(4):
+        assert warehouse.load(lines(k), calendar, f"f{k}") and not warehouse.load(lines(k), calendar, f"f{k}")
+    rows, staged, before = spark_rows(warehouse.weekly_sales()), spark_rows(warehouse.staged_lines()), warehouse.file_counts()
+    reading = warehouse.staged_lines()  # planned before the upkeep, read after it
+    on_disk = files(warehouse.store.root)
+    warehouse.maintain(dt.datetime.now())
+    assert_same_rows(spark_rows(reading), staged)
+    assert_same_rows(spark_rows(warehouse.staged_lines()), staged)
+    assert_same_rows(spark_rows(warehouse.weekly_sales()), rows)
+    after = warehouse.file_counts()
+    assert after["fact_transactions"] < before["fact_transactions"] and on_disk - files(warehouse.store.root)
+    warehouse.maintain(dt.datetime.now())
+    assert warehouse.file_counts() == after
+    assert warehouse.load(lines(9), calendar, "f9") and len(spark_rows(warehouse.staged_lines())) == len(staged) + 1
+
+
+def test_a_stopped_upkeep_loses_nothing(spark, calendar, warehouse, monkeypatch):
+    warehouse.load(spark.createDataFrame([(7, 1, "Sale", None, 10, 20, 20240102, 1, None, None, None, None, None)], FACT_TRANSACTIONS.schema()), calendar, "f")
+    staged = spark_rows(warehouse.staged_lines())
+    with monkeypatch.context() as patch:
+        patch.setattr(Store, "commit", lambda self, *changes: 1 / 0)
+        with pytest.raises(ZeroDivisionError):
+            warehouse.maintain(dt.datetime.now())
+    reopened = SalesWarehouse(spark, warehouse.store.root, warehouse.name)
+    assert_same_rows(spark_rows(reopened.staged_lines()), staged)
+    reopened.maintain(dt.datetime.now())
+    assert_same_rows(spark_rows(reopened.staged_lines()), staged)

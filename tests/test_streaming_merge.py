@@ -22,4 +22,4 @@ def test_replayed_batch_changes_nothing(spark):
     expected = [(1, 10, 202401, 1, "Sale", D("5.00"), D("6.00"), D("1.00")), (1, 11, 202401, 1, "Sale", D("3.00"), D("4.00"), D("0.00"))]
     assert_same_rows(spark_rows(once), expected)
     assert_same_rows(spark_rows(twice), expected)
-    assert_same_rows(spark_rows(merge_groups(None, updated)), spark_rows(updated))
+    assert_same_rows(spark_rows(merge_groups(current.limit(0), updated)), spark_rows(updated))

@@ -1,34 +1,33 @@
 """A lasting warehouse that takes in newly landed order-line files, one run per file.
 
-Everything lies under one root and is only ever added to:
-
-* ``staging/load_id=<id>/`` - the staged lines of a load;
-* ``rejects/load_id=<id>/`` - its rejected lines with file, reason and load time;
-* ``weekly_sales/load_id=<id>/`` - the new totals of the fiscal weeks it touched;
-* ``loads/`` - one row per finished load: its file and the weeks it touched.
-
-The row in ``loads`` is written last and makes the load count.  A run that stops
-earlier leaves folders that nothing reads, and its file is loaded again.  A week's
-totals are those of the latest finished load that touched it, so readers see the old
-or the new aggregate, and stored rows of other weeks stay as they are.  One writer at
-a time.
+Its staged lines, rejected lines, weekly totals and load history are tables of one
+:class:`~tillroll.plans.store.Store`, and a load changes all of them in one commit.  A run
+that stops earlier leaves files that nothing reads, and its file is loaded again.
+Stored rows of weeks that a load doesn't touch stay as they are.  One writer at a time.
 """
 
 from __future__ import annotations
 
+import datetime as _dt
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tillroll.functions.dates import business_week
 from tillroll.operators.aggregates import affected_weeks, exact_sum, weekly_sales as weekly_sales_of
 from tillroll.operators.cleaning import clean_transactions
-from tillroll.plans.publish import new_version
-from tillroll.plans.warehouse import rejects_of, split_too_long
-from tillroll.plans.weekly import WEEKLY_SALES_COLUMNS, WEEKLY_SALES_SCHEMA, utc_now
-from tillroll.session import ensure_utc
+from tillroll.plans.store import Store, Table
+from tillroll.plans.warehouse import REJECT_COLUMNS, rejects_of, split_too_long
+from tillroll.plans.weekly import WEEKLY_SALES_COLUMNS, WEEKLY_SALES_SCHEMA, staged_table, utc_now
+from tillroll.session import ensure_utc, utc_literal
 from tillroll.sources.landed import TRANSACTION_FILE_GLOB, ingest_transaction_lines, list_files, read_lines
 from tillroll.specs import FACT_TRANSACTIONS, SALES_MEASURES, WEEKLY_SALES_GRAIN
 
-LOADS_SCHEMA = "load_id string, file_name string, weeks array<bigint>, loaded_at timestamp_ntz"
+STAGED = staged_table("timestamp_ntz")
+TOTALS = Table("weekly_sales", WEEKLY_SALES_SCHEMA, "fsclwk_id")
+REJECTS = Table("rejects", f"{REJECT_COLUMNS}, load_year int", "load_year")
+LOADS = Table("loads", "file_name string, weeks array<bigint>, loaded_at timestamp_ntz, load_year int", "load_year")
+HISTORY = "opening history"
 
 
 class SalesWarehouse:
@@ -37,81 +36,83 @@ class SalesWarehouse:
     def __init__(self, spark: SparkSession, root: str, name: str = "default.scheduled_weekly_sales"):
         ensure_utc(spark)
         self.spark = spark
-        self.root = root.rstrip("/")
         self.name = name
-        # An empty first write, so that every folder can be read before the first load.
-        spark.createDataFrame([], LOADS_SCHEMA).write.mode("ignore").parquet(f"{self.root}/loads")
-        totals = spark.createDataFrame([], WEEKLY_SALES_SCHEMA)
-        totals.write.mode("ignore").parquet(f"{self.root}/weekly_sales/load_id=none")
-        columns = ", ".join(f"t.{c}" for c in WEEKLY_SALES_COLUMNS)
-        spark.sql(f"""
-            CREATE OR REPLACE VIEW {name} AS
-            WITH touched AS (SELECT load_id, file_name, explode(weeks) AS fsclwk_id FROM parquet.`{self.root}/loads`),
-            newest AS (SELECT fsclwk_id, max(load_id) AS load_id, max(file_name) AS last_file FROM touched GROUP BY fsclwk_id)
-            SELECT {columns}, n.last_file
-            FROM parquet.`{self.root}/weekly_sales` t JOIN newest n ON t.load_id = n.load_id AND t.fsclwk_id = n.fsclwk_id
+        self.store = Store(spark, root, STAGED, TOTALS, REJECTS, LOADS)
+        self._point_view()
+
+    def _point_view(self) -> None:
+        self.spark.sql(f"""
+            CREATE OR REPLACE VIEW {self.name} AS
+            WITH touched AS (SELECT explode(weeks) AS week, file_name FROM ({self.store.rows_sql(LOADS.name)})),
+            newest AS (SELECT week, max(file_name) AS last_file FROM touched GROUP BY week)
+            SELECT t.*, n.last_file FROM ({self.store.rows_sql(TOTALS.name)}) t LEFT JOIN newest n ON t.fsclwk_id = n.week
         """)
 
     def loads(self) -> DataFrame:
         """Finished loads; the load of the history has no file name."""
-        return self.spark.read.schema(LOADS_SCHEMA).parquet(f"{self.root}/loads")
+        return self.store.read(LOADS.name).drop("load_year")
 
     def weekly_sales(self) -> DataFrame:
         """Current weekly totals, with the last file that touched each week."""
-        self.spark.catalog.refreshTable(self.name)
         return self.spark.table(self.name)
 
-    def _finished(self, folder: str) -> DataFrame:
-        rows = self.spark.read.parquet(f"{self.root}/{folder}")
-        return rows.join(self.loads().select("load_id"), "load_id", "left_semi")
-
     def staged_lines(self) -> DataFrame:
         """Staged lines of every finished load."""
-        return self._finished("staging")
+        return self.store.read(STAGED.name).drop("business_week")
 
     def rejects(self) -> DataFrame:
         """Rejected lines of every finished load."""
-        return self._finished("rejects")
+        return self.store.read(REJECTS.name).drop("load_year")
 
-    def load(self, lines: DataFrame, calendar: DataFrame, file_name: str | None = None) -> None:
-        """Stage ``lines`` and add them to the totals of the weeks they touch.
+    def load(self, lines: DataFrame, calendar: DataFrame, file_name: str | None = None) -> bool:
+        """Stage ``lines`` and add them to the totals of the weeks they touch; False if that file was loaded before.
 
         Totals are sums, so the new ones are the stored totals plus those of the
         new lines: neither older lines nor other weeks are read.
         """
-        load_id, at = new_version(), utc_now()
+        load_id = file_name or HISTORY
+        if self.store.committed(load_id):
+            return False
+        at = utc_now()
         good, bad = split_too_long(clean_transactions(lines), FACT_TRANSACTIONS)
-        rejects = rejects_of(bad, FACT_TRANSACTIONS, at).withColumn("file_name", F.lit(file_name).cast("string"))
-        rejects.write.parquet(f"{self.root}/rejects/load_id={load_id}")
-        staging = f"{self.root}/staging/load_id={load_id}"
-        good.select(*FACT_TRANSACTIONS.column_names).write.parquet(staging)
-        staged = self.spark.read.parquet(staging)
-        weeks = affected_weeks(staged, calendar)
-        stored = self.weekly_sales().join(weeks, "fsclwk_id", "left_semi").select(*WEEKLY_SALES_COLUMNS)
-        both = stored.unionByName(weekly_sales_of(staged, calendar))
+        rejected = rejects_of(bad, FACT_TRANSACTIONS, at).withColumn("file_name", F.lit(file_name).cast("string"))
+        rejects = self.store.write(REJECTS.name, rejected.withColumn("load_year", F.lit(at.year)))
+        staging = self.store.write(STAGED.name, good.withColumn("business_week", business_week("fscldt_id")))
+        staged = self.store.rows_of(staging)
+        # There are at most 53 weeks for each year.
+        weeks = sorted(r[0] for r in affected_weeks(staged, calendar).collect())
+        both = self.store.read(TOTALS.name, weeks).unionByName(weekly_sales_of(staged, calendar))
         totals = both.groupBy(*WEEKLY_SALES_GRAIN).agg(*[exact_sum(f"total_{m}", f"total_{m}") for m in SALES_MEASURES])
-        totals.repartitionByRange("fsclwk_id").sortWithinPartitions("fsclwk_id").write.parquet(
-            f"{self.root}/weekly_sales/load_id={load_id}"
+        entry = self.spark.range(1).select(
+            F.lit(file_name).cast("string").alias("file_name"), F.array(*map(F.lit, weeks)).cast("array<bigint>").alias("weeks"),
+            utc_literal(at).alias("loaded_at"), F.lit(at.year).alias("load_year"),
         )
-        entry = weeks.agg(F.sort_array(F.collect_set("fsclwk_id")).alias("weeks")).select(
-            F.lit(load_id).alias("load_id"), F.lit(file_name).cast("string").alias("file_name"), "weeks",
-            F.lit(at.isoformat(sep=" ")).cast("timestamp_ntz").alias("loaded_at"),
-        )
-        self._finish(entry)
-
-    def _finish(self, entry: DataFrame) -> None:
-        """Make a written load count."""
-        entry.coalesce(1).write.mode("append").parquet(f"{self.root}/loads")
+        changes = [rejects, staging, self.store.write(TOTALS.name, totals.select(*WEEKLY_SALES_COLUMNS), weeks), self.store.write(LOADS.name, entry)]
+        self.store.commit(*changes, commit_id=load_id)
+        self._point_view()
+        return True
 
     def load_history(self, lines: DataFrame, calendar: DataFrame) -> None:
         """First load of an empty warehouse; later calls change nothing."""
-        if self.loads().isEmpty():
-            self.load(lines, calendar)
+        self.load(lines, calendar)
 
     def load_new_files(self, landing_root: str, calendar: DataFrame) -> list[str]:
         """Load each landed order-line file not loaded yet, by name; returns their names."""
-        done = {r[0] for r in self.loads().select("file_name").collect()}
+        done = set(self.store.state()["ids"])
         new = [f for f in list_files(self.spark, landing_root, TRANSACTION_FILE_GLOB) if f not in done]
         for name in new:
             self.load(ingest_transaction_lines(read_lines(self.spark, landing_root, files=[name])), calendar, name)
         return new
+
+    def file_counts(self) -> dict[str, int]:
+        """Data files that a full read of staging and of the aggregate opens."""
+        return {FACT_TRANSACTIONS.name: self.store.file_count(STAGED.name), TOTALS.name: self.store.file_count(TOTALS.name)}
+
+    def maintain(self, since: _dt.datetime) -> None:
+        """Merge what many loads left for the same week, and remove files that only reads begun before ``since`` could need.
+
+        No row changes.  A stopped upkeep leaves the warehouse as it was, and can be run again.
+        """
+        self.store.merge_files(STAGED.name, TOTALS.name, REJECTS.name, LOADS.name)
+        self._point_view()
+        self.store.remove_unused(since)

@@ -11,17 +11,17 @@ import datetime as _dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tillroll.functions.dates import business_week, business_weeks
 from tillroll.operators.aggregates import affected_weeks, exact_sum, stamp, weekly_sales as weekly_sales_of, weekly_sums
 from tillroll.operators.cleaning import drop_null_keys, staged_lines
-from tillroll.operators.joins import rows_not_in
-from tillroll.plans.publish import current_path, publish
+from tillroll.plans.store import Store, Table
 from tillroll.session import (
     ensure_utc,
+    lasting_work_dir,
     new_work_dir,
     read_table,
-    utc_literal,
 )
-from tillroll.specs import MVIEW_WEEKLY_SALES, SALES_MEASURES, WEEKLY_SALES_GRAIN
+from tillroll.specs import FACT_TRANSACTIONS, MVIEW_WEEKLY_SALES, SALES_MEASURES, WEEKLY_SALES_GRAIN
 
 WEEKLY_SALES_COLUMNS = list(WEEKLY_SALES_GRAIN) + [f"total_{m}" for m in SALES_MEASURES]
 WEEKLY_SALES_TYPES = {c.name: c.type for c in MVIEW_WEEKLY_SALES.columns if c.name in WEEKLY_SALES_COLUMNS}
@@ -116,8 +116,20 @@ def weekly_sales_control_totals(spark: SparkSession, data_dir: str) -> DataFrame
 # ---------------------------------------------------------------------------
 
 AGGREGATE_COLUMNS = MVIEW_WEEKLY_SALES.column_names
-AGGREGATE_TYPES = {c.name: c.type for c in MVIEW_WEEKLY_SALES.columns}
-AGGREGATE_SELECT = ", ".join(f"CAST(`{c.name}` AS {c.type}) AS `{c.name}`" for c in MVIEW_WEEKLY_SALES.columns)
+
+#: The aggregate's files are laid out by fiscal week, those of staged lines by business week.
+AGGREGATE = Table("weekly_sales", ", ".join(f"{c.name} {c.type}" for c in MVIEW_WEEKLY_SALES.columns), "fsclwk_id")
+
+
+def staged_table(dt_type: str = "string") -> Table:
+    """Staged order lines, with ``business_week`` as the key of their layout."""
+    types = {"int": "bigint"}
+    columns = [f"{c.name} {dt_type if c.name == 'dt' else types.get(c.type, c.type)}" for c in FACT_TRANSACTIONS.columns]
+    return Table("staged_lines", ", ".join([*columns, "business_week int"]), "business_week", ("fscldt_id",))
+
+
+#: The days of each fiscal week as the aggregate last used them.
+CALENDAR = Table("calendar", "fscldt_id bigint, fsclwk_id bigint, part int", "part")
 
 
 def utc_now() -> _dt.datetime:
@@ -135,72 +147,105 @@ def build_aggregate(lines: DataFrame, calendar: DataFrame, at) -> DataFrame:
     return stamp(weekly_sales_of(lines, calendar), at).select(*AGGREGATE_COLUMNS)
 
 
+def days_of_weeks(calendar: DataFrame, weeks: DataFrame) -> list[int]:
+    """Business days of fiscal weeks; there are at most 366 for each year."""
+    days = calendar.select("fscldt_id", "fsclwk_id").join(weeks, "fsclwk_id", "left_semi").select("fscldt_id")
+    return sorted(r[0] for r in days.filter(F.col("fscldt_id").isNotNull()).distinct().collect())
+
+
 def lines_in_weeks(lines: DataFrame, calendar: DataFrame, weeks: DataFrame) -> DataFrame:
     """Lines whose business day falls in one of ``weeks``.
 
-    The weeks are turned into their business days through the calendar, so
-    there are at most 366 for each year.  They become a literal ``IN`` filter on
-    ``fscldt_id`` that reaches the Parquet scan: row groups of other days are
-    skipped, and day-partitioned staging is pruned before any file is read.
+    The days become a literal ``IN`` filter on ``fscldt_id`` that reaches the
+    Parquet scan, so row groups of other days are skipped.
     """
-    days = calendar.select("fscldt_id", "fsclwk_id").join(weeks, "fsclwk_id", "left_semi").select("fscldt_id")
-    days = days.filter(F.col("fscldt_id").isNotNull()).distinct()
-    return lines.filter(F.col("fscldt_id").isin(sorted(r[0] for r in days.collect())))
+    return lines.filter(F.col("fscldt_id").isin(days_of_weeks(calendar, weeks)))
 
 
-def refresh_aggregate(current: DataFrame, staged: DataFrame, calendar: DataFrame, at, changed: DataFrame | None = None) -> DataFrame:
-    """Replace the weeks touched by ``changed`` (default: all of ``staged``).
-
-    Rows of untouched weeks are kept with their ``last_updated``; the touched
-    weeks are recomputed from ``staged`` (restricted to those weeks) and
-    stamped with ``at``.  A touched week whose lines all fail the NULL filters
-    ends up empty, because weeks are taken before those filters.
-    """
-    weeks = affected_weeks(changed if changed is not None else staged, calendar)
-    kept = rows_not_in(current, weeks)
-    # A day can lie in two weeks, so the calendar too is restricted to the touched ones.
-    touched = calendar.join(weeks, "fsclwk_id", "left_semi")
-    fresh = build_aggregate(lines_in_weeks(staged, calendar, weeks), touched, at)
-    return kept.select(*AGGREGATE_COLUMNS).unionByName(fresh)
+def weeks_anew(staged: DataFrame, calendar: DataFrame, weeks: DataFrame, at) -> DataFrame:
+    """Aggregate rows of ``weeks`` alone, computed from ``staged`` and stamped with ``at``."""
+    # A day can lie in two weeks, so the calendar too is restricted to the wanted ones.
+    return build_aggregate(lines_in_weeks(staged, calendar, weeks), calendar.join(weeks, "fsclwk_id", "left_semi"), at)
 
 
 class WeeklySalesTable:
-    """The weekly sales aggregate, published atomically in versions under ``root``.
+    """The weekly sales aggregate, its staged lines and its calendar under ``root``.
 
     ``view`` is the catalog name readers use; it is repointed at each publish.
-    One writer per table: the object remembers the version it last published.
+    A publish writes only the weeks it changes: files of other weeks stay as they are.
     """
 
     def __init__(self, spark: SparkSession, root: str, view: str = "default.mview_weekly_sales"):
         self.spark = spark
-        self.root = root
         self.view = view
-        self._path: str | None = None
+        self.store = Store(spark, root, AGGREGATE, staged_table(), CALENDAR)
 
     def create_if_absent(self) -> None:
         """Create the (empty) table in the catalog when nothing was published yet."""
-        if self._path is None and current_path(self.spark, self.root) is None:
+        if not self.store.state()["tables"]:
             typed_nulls = ", ".join(f"CAST(NULL AS {c.type}) AS `{c.name}`" for c in MVIEW_WEEKLY_SALES.columns)
             self.spark.sql(f"CREATE VIEW IF NOT EXISTS {self.view} AS SELECT {typed_nulls} WHERE false")
 
-    def publish(self, df: DataFrame) -> str:
-        self._path = publish(self.spark, df.select(*AGGREGATE_COLUMNS), self.root, ("fsclwk_id",), self.view, AGGREGATE_SELECT)
-        return self._path
+    def publish(self, rows: DataFrame, weeks: list[int] | None = None, calendar: DataFrame | None = None) -> None:
+        """Replace ``weeks`` (None: all) by ``rows``, and keep ``calendar`` if given, in one step."""
+        changes = [self.store.write(AGGREGATE.name, rows, weeks)]
+        if calendar is not None:
+            changes.append(self.store.write(CALENDAR.name, calendar.withColumn("part", F.lit(0)), None))
+        self.store.commit(*changes)
+        self.store.point_view(self.view, AGGREGATE.name)
 
     def current(self) -> DataFrame:
         """The current rows; an empty, typed frame before the first publish."""
-        path = self._path or current_path(self.spark, self.root)
-        if path is None:
-            return self.spark.createDataFrame([], MVIEW_WEEKLY_SALES.schema())
-        df = self.spark.read.schema(MVIEW_WEEKLY_SALES.schema()).parquet(path)
-        return df.select(*[F.col(c).cast(AGGREGATE_TYPES[c]).alias(c) for c in AGGREGATE_COLUMNS])
+        return self.store.read(AGGREGATE.name)
+
+    def stage(self, lines: DataFrame, batch_id: str) -> bool:
+        """Append order lines to staging; a batch that has been staged before changes nothing."""
+        if self.store.committed(batch_id):
+            return False
+        return self.store.commit(self.store.write("staged_lines", lines.withColumn("business_week", business_week("fscldt_id"))), commit_id=batch_id)
+
+    def staged(self, days: list[int] | None = None) -> DataFrame:
+        """Staged lines as the aggregate sees them; with ``days``, only files of their weeks are opened."""
+        rows = self.store.read("staged_lines", None if days is None else business_weeks(days))
+        return staged_lines(rows if days is None else rows.filter(F.col("fscldt_id").isin(days))).drop("business_week")
+
+    def refresh(self, calendar: DataFrame, at, changed: DataFrame, staged: DataFrame | None = None) -> DataFrame:
+        """Replace the weeks that ``changed`` lines touch by sums over ``staged`` (default: all staged lines).
+
+        Weeks are taken before the NULL filters, so a touched week whose lines
+        all fail them ends up empty.
+        """
+        weeks = affected_weeks(changed, calendar)
+        if staged is None:
+            staged = self.staged(days_of_weeks(calendar, weeks))
+        self.publish(weeks_anew(staged, calendar, weeks, at), [r[0] for r in weeks.collect()])
+        return self.current()
+
+    def correct_calendar(self, corrected: DataFrame, lines: DataFrame, at) -> list[int]:
+        """Recompute the weeks whose days differ between the kept calendar and ``corrected``; returns them.
+
+        The corrected calendar is kept with the new rows.  Applied again, it changes nothing.
+        """
+        old = days_by_week(self.store.read(CALENDAR.name)).withColumnRenamed("days", "old_days")
+        both = old.join(days_by_week(corrected), "fsclwk_id", "full")
+        weeks = sorted(r[0] for r in both.filter(~F.col("days").eqNullSafe(F.col("old_days"))).select("fsclwk_id").collect())
+        if weeks:
+            changed = self.spark.createDataFrame([(w,) for w in weeks], "fsclwk_id bigint")
+            self.publish(weeks_anew(lines, corrected, changed, at), weeks, corrected)
+        return weeks
+
+
+def days_by_week(calendar: DataFrame) -> DataFrame:
+    """fsclwk_id and the sorted list of its business days, repeats included; a calendar lists at most some days twice."""
+    known = calendar.filter("fsclwk_id IS NOT NULL AND fscldt_id IS NOT NULL")
+    return known.groupBy(F.col("fsclwk_id").cast("bigint").alias("fsclwk_id")).agg(F.sort_array(F.collect_list(F.col("fscldt_id").cast("bigint"))).alias("days"))
 
 
 def build_weekly_sales_table(spark: SparkSession, table: WeeklySalesTable, lines: DataFrame, calendar: DataFrame, at) -> DataFrame:
     """Initial load: create the table if absent and publish the full aggregate (a rerun replaces it)."""
     ensure_utc(spark)
     table.create_if_absent()
-    table.publish(build_aggregate(lines, calendar, at))
+    table.publish(build_aggregate(lines, calendar, at), calendar=calendar)
     return table.current()
 
 
@@ -224,118 +269,59 @@ def refresh_weekly_sales(spark: SparkSession, data_dir: str) -> DataFrame:
     t0 = utc_now()
     build_weekly_sales_table(spark, table, staged_lines(read_table(spark, data_dir, "fact_transactions")), calendar, t0)
     batch = staged_lines(read_table(spark, data_dir, "transactions_batch"))
-    table.publish(refresh_aggregate(table.current(), batch, calendar, later_than(t0)))
-    return table.current()
-
-
-def append_to_staging(spark: SparkSession, root: str, rows: DataFrame) -> str:
-    """Append rows to the staged order lines kept under ``root`` (new files, one commit).
-
-    Each new file is sorted by business day, so Parquet min/max statistics let
-    a refresh skip the row groups of untouched days.
-    """
-    path = f"{root.rstrip('/')}/fact_transactions"
-    rows.sortWithinPartitions("fscldt_id").write.mode("append").parquet(path)
-    return path
-
-
-def incremental_refresh_table(
-    spark: SparkSession, table: WeeklySalesTable, staging: DataFrame, batch: DataFrame, calendar: DataFrame, at
-) -> DataFrame:
-    """Recompute from full staging only the weeks ``batch`` touches; publish atomically."""
-    table.publish(refresh_aggregate(table.current(), staged_lines(staging), calendar, at, changed=staged_lines(batch)))
-    return table.current()
+    return table.refresh(calendar, later_than(t0), batch, batch)
 
 
 def incremental_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     """Scheduled, rerunnable refresh after a new batch is appended to staging."""
     ensure_utc(spark)
+    table = WeeklySalesTable(spark, new_work_dir(spark, "incremental"))
     calendar = read_table(spark, data_dir, "hier_clnd")
-    work = new_work_dir(spark, "incremental")
-    table = WeeklySalesTable(spark, f"{work}/mview_weekly_sales")
-    fact = read_table(spark, data_dir, "fact_transactions")
-    staging_path = append_to_staging(spark, f"{work}/staging", fact)
     t0 = utc_now()
-    build_weekly_sales_table(spark, table, staged_lines(spark.read.parquet(staging_path)), calendar, t0)
-    batch = read_table(spark, data_dir, "transactions_batch")
-    append_to_staging(spark, f"{work}/staging", batch)
-    staging = spark.read.parquet(staging_path)
-    return incremental_refresh_table(spark, table, staging, batch, calendar, later_than(t0))
-
-
-def backfill_weeks(
-    spark: SparkSession,
-    lines: DataFrame,
-    calendar: DataFrame,
-    root: str,
-    stop_after: int | None = None,
-) -> DataFrame:
-    """Rebuild the aggregate one fiscal week at a time, resumably.
-
-    Each week's rows are written to ``<root>/weeks/fsclwk_id=<w>/`` (a redo
-    overwrites a half-written week) and then recorded in ``<root>/progress``.
-    A rerun skips recorded weeks, so a stopped run resumes at the first
-    unfinished week.  Each week's job reads only that week's business days
-    (a pushed-down ``IN`` filter, pruned partitions on day-partitioned
-    staging).  ``stop_after`` stops after that many weeks (to test resuming).
-    Returns the finished weeks' rows.
+    table.stage(read_table(spark, data_dir, "fact_transactions"), "history")
+    build_weekly_sales_table(spark, table, table.staged(), calendar, t0)
+    return refresh_with_batch(table, read_table(spark, data_dir, "transactions_batch"), "batch", calendar, later_than(t0))
+
+
+def refresh_with_batch(table: WeeklySalesTable, batch: DataFrame, batch_id: str, calendar: DataFrame, at) -> DataFrame:
+    """Stage a batch and recompute, from all staged lines, only the weeks it touches.
+
+    After a stop, or for a batch sent twice, running it again gives the same totals.
     """
-    ensure_utc(spark)
-    root = root.rstrip("/")
-    progress_path = f"{root}/progress"
-    done: set[int] = set()
-    try:
-        done = {r[0] for r in spark.read.parquet(progress_path).select("fsclwk_id").distinct().collect()}
-    except Exception as exc:
-        if "PATH_NOT_FOUND" not in str(exc) and "does not exist" not in str(exc):
-            raise
-    week_days = calendar.filter(F.col("fsclwk_id").isNotNull() & F.col("fscldt_id").isNotNull())
+    table.stage(batch, batch_id)
+    return table.refresh(calendar, at, staged_lines(batch))
+
+
+def backfill_weeks(table: WeeklySalesTable, calendar: DataFrame, stop_after: int | None = None) -> DataFrame:
+    """Build the aggregate from staged lines one fiscal week at a time, resumably.
+
+    Each week's rows are written and recorded in one commit, so a rerun skips
+    finished weeks and a stopped one resumes at the first unfinished week.
+    Each week's job opens only the files of that week's business days.
+    ``stop_after`` stops after that many weeks (to test resuming).
+    """
+    ensure_utc(table.spark)
     # Weeks without lines produce no rows, so only weeks the lines touch are planned.
-    touched = affected_weeks(lines, calendar)
+    touched = affected_weeks(table.staged(), calendar)
     plan: dict[int, list[int]] = {}
-    for r in week_days.join(touched, "fsclwk_id", "left_semi").select("fsclwk_id", "fscldt_id").distinct().collect():
+    for r in calendar.join(touched, "fsclwk_id", "left_semi").select("fsclwk_id", "fscldt_id").distinct().collect():
         plan.setdefault(int(r[0]), []).append(int(r[1]))
-    finished = 0
-    for week in sorted(plan):
-        if week in done:
-            continue
-        if stop_after is not None and finished >= stop_after:
-            break
-        week_lines = lines.filter(F.col("fscldt_id").isin(plan[week]))
-        # The week's calendar rows are a slice of a calendar already proven small.
-        week_cal = F.broadcast(week_days.filter(F.col("fsclwk_id") == week).select("fscldt_id", "fsclwk_id"))
-        rows = weekly_sums(week_lines.join(week_cal, "fscldt_id"))
-        rows.drop("fsclwk_id").write.mode("overwrite").parquet(f"{root}/weeks/fsclwk_id={week}")
-        spark.range(1).select(
-            F.lit(week).cast("bigint").alias("fsclwk_id"), utc_literal(utc_now()).alias("finished_at")
-        ).write.mode("append").parquet(progress_path)
-        finished += 1
-    return backfilled_rows(spark, root)
-
-
-def backfilled_rows(spark: SparkSession, root: str) -> DataFrame:
-    """Rows of every finished week of a backfill under ``root``."""
-    root = root.rstrip("/")
-    cols = [c for c in WEEKLY_SALES_COLUMNS]
-    try:
-        finished = spark.read.parquet(f"{root}/progress").select("fsclwk_id").distinct()
-        rows = spark.read.option("basePath", f"{root}/weeks").parquet(f"{root}/weeks")
-    except Exception as exc:
-        if "PATH_NOT_FOUND" in str(exc) or "does not exist" in str(exc) or "UNABLE_TO_INFER_SCHEMA" in str(exc):
-            return spark.createDataFrame([], WEEKLY_SALES_SCHEMA)
-        raise
-    rows = rows.withColumn("fsclwk_id", F.col("fsclwk_id").cast("bigint")).join(finished, "fsclwk_id", "left_semi")
-    return rows.select(*[F.col(c).cast(WEEKLY_SALES_TYPES[c]).alias(c) for c in cols])
+    done = set(table.store.state()["ids"])
+    for week in [w for w in sorted(plan) if f"week {w}" not in done][:stop_after]:
+        days = calendar.filter(F.col("fsclwk_id") == week).select("fscldt_id", "fsclwk_id")
+        rows = weekly_sums(table.staged(plan[week]).join(days, "fscldt_id"))
+        change = table.store.write(AGGREGATE.name, stamp(rows, utc_now()), [week])
+        table.store.commit(change, commit_id=f"week {week}")
+    return table.current().select(*WEEKLY_SALES_COLUMNS)
 
 
 def backfill_weeks_resumable(spark: SparkSession, data_dir: str) -> DataFrame:
     """Week-by-week rebuild of the weekly sales aggregate that resumes where it stopped.
 
-    The order lines are first staged sorted by business day, so each week's
-    job skips the row groups of all other days instead of rescanning
-    everything once per week.
+    Its folder is named after the input files, so a rerun over the same files
+    finds the staged lines and finished weeks of a stopped one.
     """
-    work = new_work_dir(spark, "backfill")
-    staging = append_to_staging(spark, f"{work}/staging", read_table(spark, data_dir, "fact_transactions"))
-    lines = staged_lines(spark.read.parquet(staging))
-    return backfill_weeks(spark, lines, read_table(spark, data_dir, "hier_clnd"), work)
+    fact, calendar = read_table(spark, data_dir, "fact_transactions"), read_table(spark, data_dir, "hier_clnd")
+    table = WeeklySalesTable(spark, lasting_work_dir(spark, "backfill", fact, calendar))
+    table.stage(fact, "history")
+    return backfill_weeks(table, calendar)

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import hashlib
 import os
 import tempfile
 import uuid
@@ -9,6 +10,8 @@ import uuid
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tillroll.sources.files import identity
+
 
 def ensure_utc(spark: SparkSession) -> None:
     """All timestamps are UTC wall-clock values; make the session agree."""
@@ -48,6 +51,12 @@ def new_work_dir(spark: SparkSession, purpose: str) -> str:
     return path
 
 
+def lasting_work_dir(spark: SparkSession, purpose: str, *inputs: DataFrame) -> str:
+    """A folder under the shared checkpoint root that a later run over the same input files finds again."""
+    files = sorted(identity(spark, path) for df in inputs for path in df.inputFiles())
+    return f"{checkpoint_root(spark)}/tillroll-work/{purpose}-{hashlib.sha256(chr(10).join(files).encode()).hexdigest()[:16]}"
+
+
 def utc_literal(at) -> Column:
     """A ``timestamp_ntz`` literal for a UTC wall-clock ``datetime`` (or its ISO text).
 

@@ -4,7 +4,7 @@ A stateful aggregation keeps running totals per (site, SKU, week, substate,
 type) in the state store, with no watermark, so a line dated in an old week
 still updates that week whenever it arrives.  Each micro-batch's updated
 groups (full running totals) replace the same groups of the published
-aggregate in one atomic publish; replaying an epoch after a restart applies
+aggregate in one commit that writes only their weeks; replaying an epoch after a restart applies
 the same totals again, so nothing is double counted.
 """
 
@@ -16,7 +16,7 @@ from pyspark.sql import types as T
 
 from tillroll.operators.aggregates import REQUIRED_GRAIN, cast_ids, exact_sum
 from tillroll.operators.cleaning import staged_lines
-from tillroll.plans.publish import publish, read_current
+from tillroll.plans.store import Store, Table
 from tillroll.session import ensure_utc
 from tillroll.specs import SALES_MEASURES, WEEKLY_SALES_GRAIN
 
@@ -28,10 +28,17 @@ STREAMED_SCHEMA = T.StructType(
 )
 
 
-def merge_groups(current: DataFrame | None, updated: DataFrame) -> DataFrame:
+AGGREGATE = "weekly_sales"
+
+
+def streamed_store(spark: SparkSession, table_root: str) -> Store:
+    """The aggregate's store; a publish writes only the weeks that a micro-batch touches."""
+    columns = ", ".join(f"{f.name} {f.dataType.simpleString()}" for f in STREAMED_SCHEMA)
+    return Store(spark, table_root, Table(AGGREGATE, columns, "fsclwk_id"))
+
+
+def merge_groups(current: DataFrame, updated: DataFrame) -> DataFrame:
     """Updated groups replace the same groups of ``current``; other groups stay."""
-    if current is None:
-        return updated
     keys = list(WEEKLY_SALES_GRAIN)
     kept = current.join(updated.select(*keys), keys, "left_anti")
     return kept.unionByName(updated)
@@ -55,9 +62,15 @@ def weekly_sales_stream(
     totals = dated.groupBy(*WEEKLY_SALES_GRAIN).agg(*[exact_sum(m, f"total_{m}") for m in SALES_MEASURES])
 
     def publish_batch(batch: DataFrame, epoch_id: int) -> None:
-        updated = cast_ids(batch).select(*WEEKLY_SALES_GRAIN, *TOTALS)
-        current = read_current(spark, table_root, schema=STREAMED_SCHEMA)
-        publish(spark, merge_groups(current, updated).select(*WEEKLY_SALES_GRAIN, *TOTALS), table_root)
+        # The state store's output is used twice; keep it instead of computing it again.
+        updated = cast_ids(batch).select(*WEEKLY_SALES_GRAIN, *TOTALS).persist()
+        try:
+            weeks = [r[0] for r in updated.select("fsclwk_id").distinct().collect()]
+            store = streamed_store(spark, table_root)
+            merged = merge_groups(store.read(AGGREGATE, weeks), updated)
+            store.commit(store.write(AGGREGATE, merged, weeks))
+        finally:
+            updated.unpersist()
 
     writer = (
         totals.writeStream.outputMode("update")
@@ -70,7 +83,4 @@ def weekly_sales_stream(
 
 def streamed_weekly_sales(spark: SparkSession, table_root: str) -> DataFrame:
     """The aggregate as last published by the stream."""
-    current = read_current(spark, table_root, schema=STREAMED_SCHEMA)
-    if current is None:
-        return spark.createDataFrame([], STREAMED_SCHEMA)
-    return current.select(*WEEKLY_SALES_GRAIN, *TOTALS)
+    return streamed_store(spark, table_root).read(AGGREGATE)
