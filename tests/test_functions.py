@@ -98,15 +98,6 @@ def test_only_the_date_time_separator_is_replaced(spark):
     assert [r.r for r in rows] == ["2024-01-01 09:00:00", "2024-01-01 09:00:00 UTC", "Tuesday T"]
 
 
-def test_week_semi_and_anti_joins_ignore_null_weeks(spark):
-    from tillroll.operators.joins import rows_in, rows_not_in
-
-    target = spark.createDataFrame([(1, "a"), (2, "b"), (3, "c")], "fsclwk_id bigint, v string")
-    weeks = spark.createDataFrame([(2,), (None,), (2,)], "fsclwk_id bigint")
-    assert sorted(r.v for r in rows_in(target, weeks).collect()) == ["b"]
-    assert sorted(r.v for r in rows_not_in(target, weeks).collect()) == ["a", "c"]
-
-
 def test_posting_times_with_a_newline_or_an_impossible_offset_are_rejected(spark):
     texts = ["2024-01-01T09:00:00", "2024-01-01T09:00:00\n", "2024-01-01T09:00:00+99:99"]
     rows = spark.createDataFrame([(t,) for t in texts], "dt string").select(parse_posting_time("dt").isNotNull().alias("ok")).collect()

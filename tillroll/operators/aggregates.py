@@ -1,7 +1,7 @@
 """Grouped exact sums and the weekly sales aggregate.
 
 Plan shape of :func:`weekly_sales`: Parquet scan (pruned to 8 columns, NULL
-filters pushed) -> broadcast hash join to the (size-checked) calendar ->
+filters pushed) -> broadcast hash join to the calendar ->
 partial hash aggregate -> one shuffle on the five grain columns -> final
 aggregate.  The partial aggregate runs map-side, so a hot key (a carrier bag
 on a tenth of all lines, a busy digital site) reaches the shuffle as at most

@@ -1,4 +1,4 @@
-"""Joins of order lines to the calendar and to dimensions, and week-set joins.
+"""Joins of order lines to the calendar and to dimensions.
 
 Spark picks each join from the sizes in bytes: small sides are broadcast, others
 meet in a sort-merge join, where AQE splits skewed partitions.
@@ -24,19 +24,6 @@ def with_calendar(
     return lines.join(cal, "fscldt_id", "inner")
 
 
-def rows_in(target: DataFrame, keys: DataFrame, on: str = "fsclwk_id") -> DataFrame:
-    """Rows of ``target`` whose ``on`` value is in ``keys`` (``IN (subquery)``)."""
-    return target.join(keys.select(on).distinct(), on, "left_semi")
-
-
-def rows_not_in(target: DataFrame, keys: DataFrame, on: str = "fsclwk_id") -> DataFrame:
-    """Rows of ``target`` whose ``on`` value is not in ``keys``.
-
-    An anti join, not ``NOT IN``: a NULL in ``keys`` must not empty the result.
-    """
-    return target.join(keys.select(on).distinct(), on, "left_anti")
-
-
 def sum_through_dimension(
     lines: DataFrame,
     dimension: DataFrame,

@@ -2,7 +2,7 @@
 
 Every report starts from the staged lines (keys present, missing type as
 'UNKNOWN'); most join the fiscal calendar and apply the aggregate's NULL
-filters first.  Dimension attributes come through size-checked broadcasts,
+filters first.  Dimension attributes come through broadcasts,
 with pre-aggregation before the join when a dimension is too big to
 broadcast.  Windows run over already-aggregated rows (at most one per SKU or
 site and week), never over raw lines.
