@@ -136,21 +136,28 @@ FROM sold s ASOF LEFT JOIN costs c ON c.sku_id = s.sku_id AND c.fscldt_id <= s.f
 """
 
 
-def last_known_costs(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Last known landed unit cost of each SKU on each day it was sold; NULL before its first cost.
+def carry_costs_forward(days: DataFrame, costs: DataFrame) -> DataFrame:
+    """Last known landed unit cost of each SKU on each of its ``days``; NULL before its first cost.
 
-    Sales days and cost days share one time line per SKU, at most one row a
-    day, along which the latest cost is carried forward.
+    ``days`` holds different (fscldt_id, sku_id).  They share one time line per
+    SKU with the days of ``costs``, at most one row a day, along which the
+    latest cost is carried forward.
     """
     key = ["fscldt_id", "sku_id"]
-    sold = staged_lines(read_table(spark, data_dir, "fact_transactions")).select(*key).filter(all_not_null(key)).distinct()
-    costs = read_table(spark, data_dir, "fact_averagecosts").filter(F.col("average_unit_landedcost").isNotNull())
+    costs = costs.filter(F.col("average_unit_landedcost").isNotNull())
     cost = F.struct("average_unit_landedcost", F.col("fscldt_id").alias("cost_fscldt_id"))
-    days = sold.withColumn("sold", F.lit(True)).unionByName(costs.select(*key, cost.alias("cost")), allowMissingColumns=True)
-    days = days.groupBy(*key).agg(F.max("sold").alias("sold"), F.max("cost").alias("cost"))
+    line = days.select(*key, F.lit(True).alias("wanted")).unionByName(costs.select(*key, cost.alias("cost")), allowMissingColumns=True)
+    line = line.groupBy(*key).agg(F.max("wanted").alias("wanted"), F.max("cost").alias("cost"))
     so_far = Window.partitionBy("sku_id").orderBy("fscldt_id").rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    known = days.withColumn("cost", F.last("cost", ignorenulls=True).over(so_far))
-    return known.filter("sold").select(*key, "cost.average_unit_landedcost", "cost.cost_fscldt_id")
+    known = line.withColumn("cost", F.last("cost", ignorenulls=True).over(so_far))
+    return known.filter("wanted").select(*key, "cost.average_unit_landedcost", "cost.cost_fscldt_id")
+
+
+def last_known_costs(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Last known landed unit cost of each SKU on each day it was sold; NULL before its first cost."""
+    key = ["fscldt_id", "sku_id"]
+    sold = staged_lines(read_table(spark, data_dir, "fact_transactions")).select(*key).filter(all_not_null(key)).distinct()
+    return carry_costs_forward(sold, read_table(spark, data_dir, "fact_averagecosts"))
 
 
 # DuckDB SQL for pairs of SKUs in the same order, with the lift over chance.
