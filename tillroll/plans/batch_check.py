@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillroll.operators.cleaning import clean_transactions
+from tillroll.operators.cleaning import clean_transactions, staged_lines
 from tillroll.plans.cleaning import CLEAN_TRANSACTIONS_SQL, CLEANED_COLUMNS_SQL
 from tillroll.plans.store import Store, Table
 from tillroll.session import ensure_utc, new_work_dir, read_table
@@ -31,6 +31,15 @@ SELECT b.order_id, b.line_id, b.n AS batch_rows, coalesce(s.n, 0) AS staged_rows
 FROM b LEFT JOIN s ON b.order_id = s.order_id AND b.line_id = s.line_id
 """
 
+# DuckDB SQL for the keys of the batch that more than one line has once it is loaded.
+KEY_AUDIT_OF_NEW_BATCH_SQL = """
+WITH staged AS (SELECT order_id, line_id FROM fact_transactions WHERE order_id IS NOT NULL AND line_id IS NOT NULL),
+     batch AS (SELECT order_id, line_id FROM transactions_batch WHERE order_id IS NOT NULL AND line_id IS NOT NULL),
+     n AS (SELECT order_id, line_id, count(*) AS n FROM (SELECT * FROM staged UNION ALL SELECT * FROM batch) GROUP BY 1, 2)
+SELECT order_id, line_id, n, n - b.batch_rows AS staged_rows
+FROM n JOIN (SELECT order_id, line_id, count(*) AS batch_rows FROM batch GROUP BY 1, 2) b USING (order_id, line_id) WHERE n > 1
+"""
+
 
 def different_lines(lines: DataFrame) -> DataFrame:
     """Cleaned lines as rows of the record; lines that agree in every column are one."""
@@ -72,6 +81,19 @@ class StagedRecord:
         finding = F.when(F.col("staged_rows") == 0, "new").when(F.col("all_staged"), "resent").otherwise("changed")
         return found.select(*KEYS, "batch_rows", "staged_rows", finding.alias("finding"), "dollars_change")
 
+    def repeated_keys(self, lines: DataFrame) -> DataFrame:
+        """Keys of a cleaned batch that more than one line will have once it is loaded: n rows, and those staged already.
+
+        With the findings of earlier batches these are the findings of an audit
+        of all staging; keys that the batch lacks keep their count.
+        """
+        batch = lines.groupBy(*KEYS).agg(F.count(F.lit(1)).alias("here"))
+        staged = self.store.read(RECORD.name).join(batch.select(*KEYS), KEYS, "left_semi")
+        staged = staged.groupBy(*KEYS).agg(F.sum("copies").alias("there"))
+        there = F.coalesce("there", F.lit(0))
+        both = batch.join(staged, KEYS, "left").select(*KEYS, (F.col("here") + there).alias("n"), there.alias("staged_rows"))
+        return both.filter(F.col("n") > 1)
+
 
 def check_batch_before_load(spark: SparkSession, data_dir: str) -> DataFrame:
     """Which lines of the batch are new, sent again or changed."""
@@ -79,3 +101,11 @@ def check_batch_before_load(spark: SparkSession, data_dir: str) -> DataFrame:
     record = StagedRecord(spark, new_work_dir(spark, "staged-record"))
     record.add(clean_transactions(read_table(spark, data_dir, "fact_transactions")), "history")
     return record.check(clean_transactions(read_table(spark, data_dir, "transactions_batch")))
+
+
+def key_audit_of_new_batch(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Repeated keys that loading the batch brings, found from the record of staged lines."""
+    ensure_utc(spark)
+    record = StagedRecord(spark, new_work_dir(spark, "staged-record"))
+    record.add(clean_transactions(read_table(spark, data_dir, "fact_transactions")), "history")
+    return record.repeated_keys(staged_lines(read_table(spark, data_dir, "transactions_batch")))
