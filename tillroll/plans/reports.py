@@ -212,16 +212,18 @@ FISCAL_LEVELS = (("week", "fsclwk_id"), ("month", "fsclmth_id"), ("quarter", "fs
 
 
 def fiscal_period_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Totals at every fiscal level (week, period, quarter, year) from one scan and one shuffle.
+    """Totals at every fiscal level (week, period, quarter, year) from one scan.
 
-    Each line is expanded into its four (level, period) pairs before the
-    partial aggregate, so the map side combines all levels at once.
+    Lines are summed by business day first; only these few sums meet the
+    calendar and are expanded into levels.
     """
-    cols = tuple(c for _, c in FISCAL_LEVELS)
-    lines = _qualifying(spark, data_dir, cols)
+    periods = [c for _, c in FISCAL_LEVELS]
+    grain = all_not_null(("pos_site_id", "sku_id", "price_substate_id", "fscldt_id"))
+    days = _totals(_lines(spark, data_dir).filter(grain), ["fscldt_id"], "n_lines")
+    sums = with_calendar(days, _calendar(spark, data_dir), tuple(periods)).filter(F.col("fsclwk_id").isNotNull())
     pairs = F.array(*[F.struct(F.lit(level).alias("level"), F.col(c).cast("bigint").alias("period_id")) for level, c in FISCAL_LEVELS])
-    expanded = lines.select(F.explode(pairs).alias("p"), *SALES_MEASURES).select("p.level", "p.period_id", *SALES_MEASURES)
-    return _totals(expanded, ["level", "period_id"], "n_lines")
+    expanded = sums.select(F.explode(pairs).alias("p"), "n_lines", *TOTALS).groupBy("p.level", "p.period_id")
+    return expanded.agg(F.sum("n_lines").alias("n_lines"), *[exact_sum(t, t) for t in TOTALS])
 
 
 # ---------------------------------------------------------------------------
