@@ -7,6 +7,7 @@ import re
 
 from rowcheck import assert_same_rows, duck_rows, spark_rows
 
+from tillroll.functions.dates import business_week
 from tillroll.plans import cleaning
 from tillroll.session import read_table
 from tillroll.sources.extracts import extract_path
@@ -91,3 +92,22 @@ def test_landed_extracts_are_cleaned_into_csv_files(spark, sf001, scratch_dir):
             times = {r[3] for r in rows} - {"\\N"}
             assert times and all(re.fullmatch(r"\d{4}-\d\d-\d\d \d\d:\d\d:\d\d\.\d{6}", t) for t in times)
             assert "UNKNOWN" in {r[2] for r in rows} and "\\N" not in {r[2] for r in rows}
+
+
+def test_upsert_writes_only_weeks_with_replaced_lines(spark, tmp_path):
+    columns = "order_id long, line_id int, fscldt_id long, sales_units int"
+    staged = [(1, 1, 20240101, 1), (1, 1, 20240201, 2), (2, 1, 20240102, 3), (3, 1, 20240301, 4), (4, 1, None, 5)]
+    batch = [(1, 1, 20240401, 6), (1, 1, 20240401, 6), (5, 1, 20240301, 7)]
+    lines = spark.createDataFrame(staged, columns)
+    store = cleaning.staging_store(spark, str(tmp_path), lines)
+    store.commit(store.write("lines", lines.withColumn("business_week", business_week("fscldt_id"))))
+    before = set(store.read("lines").inputFiles())
+    # The weeks of 1 March and of no day hold no replaced line; the rerun replaces the batch's own line in March.
+    for unchanged in (2, 1):
+        cleaning.upsert_by_key(store, spark.createDataFrame(batch, columns), ("order_id", "line_id"))
+        rows = store.read("lines").select("order_id", "line_id", "fscldt_id", "sales_units").collect()
+        assert sorted(map(tuple, rows), key=repr) == sorted([*staged[2:], *batch], key=repr)
+        assert len(before & set(store.read("lines").inputFiles())) == unchanged
+    nothing = spark.createDataFrame([], columns)
+    cleaning.upsert_by_key(store, nothing, ("order_id", "line_id"))
+    assert store.read("lines").count() == 6

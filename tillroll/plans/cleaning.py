@@ -7,11 +7,11 @@ from functools import partial
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
-from tillroll.functions.dates import day_key_to_date
+from tillroll.functions.dates import business_week, day_key_to_date
 from tillroll.functions.timestamps import parse_posting_time
 from tillroll.operators.cleaning import all_not_null, clean_table, clean_transactions as clean_lines, drop_null_keys
 from tillroll.plans.jobs import side_by_side
-from tillroll.plans.publish import publish, read_current
+from tillroll.plans.store import Store, Table
 from tillroll.session import ensure_utc, new_work_dir, read_table
 from tillroll.sources.extracts import extract_path, read_cleaned, read_extract, write_cleaned
 from tillroll.specs import FACT_TRANSACTIONS, STAGING_TABLES, TableSpec
@@ -197,21 +197,33 @@ def export_cleaned_csv(spark: SparkSession, data_dir: str) -> DataFrame:
     return export_cleaned_transactions(spark, clean_lines(read_table(spark, data_dir, "fact_transactions")), root)
 
 
-def upsert_by_key(staged: DataFrame, batch: DataFrame, keys: tuple[str, ...]) -> DataFrame:
-    """Batch rows replace every staged row with the same key; all batch rows are kept."""
+def staging_store(spark: SparkSession, root: str, lines: DataFrame) -> Store:
+    """A store for order lines with the columns of ``lines``, laid out by business week."""
+    columns = [f"{f.name} {f.dataType.simpleString()}" for f in lines.schema]
+    return Store(spark, root, Table("lines", ", ".join([*columns, "business_week int"]), "business_week", ("fscldt_id",)))
+
+
+def upsert_by_key(store: Store, batch: DataFrame, keys: tuple[str, ...]) -> None:
+    """Batch rows replace every staged row with the same key; all batch rows are kept.
+
+    Only business weeks that hold replaced rows are written anew, those of the
+    batch gain files, and all changes count at once.  A rerun changes no row.
+    """
     batch_keys = batch.select(*keys).distinct()
-    return staged.join(batch_keys, list(keys), "left_anti").unionByName(batch)
+    replaced = store.read("lines").join(batch_keys, list(keys), "left_semi")
+    weeks = [week for (week,) in replaced.select("business_week").distinct().collect()]
+    kept = store.read("lines", weeks).join(batch_keys, list(keys), "left_anti")
+    store.commit(store.write("lines", kept.unionByName(batch.withColumn("business_week", business_week("fscldt_id"))), weeks))
 
 
 def upsert_staged_transactions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Merge the batch into the staged order lines by (order_id, line_id), published atomically."""
     ensure_utc(spark)
-    root = new_work_dir(spark, "staging-fact_transactions")
-    publish(spark, clean_lines(read_table(spark, data_dir, "fact_transactions")), root)
-    staged = read_current(spark, root)
-    batch = clean_lines(read_table(spark, data_dir, "transactions_batch"))
-    publish(spark, upsert_by_key(staged, batch, FACT_TRANSACTIONS.keys), root)
-    return read_current(spark, root).select(*TRANSACTION_COLUMNS)
+    lines = clean_lines(read_table(spark, data_dir, "fact_transactions"))
+    store = staging_store(spark, new_work_dir(spark, "staging-fact_transactions"), lines)
+    store.commit(store.write("lines", lines.withColumn("business_week", business_week("fscldt_id"))))
+    upsert_by_key(store, clean_lines(read_table(spark, data_dir, "transactions_batch")), FACT_TRANSACTIONS.keys)
+    return store.read("lines").select(*TRANSACTION_COLUMNS)
 
 
 def clean_all(spark: SparkSession, tables: dict[str, DataFrame], target_root: str, policy: str = "strings") -> DataFrame:
