@@ -37,6 +37,12 @@ def _tables(spark, root: str, stock: list, sales: list) -> str:
     )
 
 
+def test_stock_rows_are_not_broadcast(spark, odd_dir, capsys):
+    inventory.weekly_stock_value(spark, odd_dir).explain()
+    joins = [line for line in capsys.readouterr().out.splitlines() if "Join" in line and "[loc#" in line and "fscldt_id#" in line]
+    assert joins and all("SortMergeJoin" in line for line in joins)
+
+
 def test_unknown_days_neither_end_nor_lengthen_a_spell(spark, scratch_dir):
     stock = [(20250101, 1, 7, "OH", 5), (20250102, 1, 7, "OH", 0), (20250103, 1, 7, "OH", None), (20250104, 1, 7, "DMG", 9)]
     stock += [(20250105, 1, 7, "OH", 2), (20250105, 1, 7, "OH", 2), (20250106, 1, 7, "OH", -1), (20250106, 3, 7, "OH", 0)]

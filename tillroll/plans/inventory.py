@@ -100,7 +100,8 @@ def weekly_stock_value(spark: SparkSession, data_dir: str) -> DataFrame:
     ends = delivered.groupBy("loc", "fsclwk_id").agg(F.max("fscldt_id").alias("fscldt_id"))
     locations = read_table(spark, data_dir, "hier_invloc").select("loc", "loctype")
     statuses = read_table(spark, data_dir, "hier_invstatus").select("code_id", "bckt_id", "ownrshp_id")
-    held = inventory.join(ends, ["loc", "fscldt_id"]).distinct().join(locations, "loc", "left").join(statuses, "code_id", "left")
+    # Parquet packs stock rows into few bytes, so Spark would take millions of them for a table to broadcast.
+    held = inventory.join(ends.hint("merge"), ["loc", "fscldt_id"]).distinct().join(locations, "loc", "left").join(statuses, "code_id", "left")
     group = ["fsclwk_id", "loctype", "bckt_id", "ownrshp_id"]
     # Units of one SKU and day share a cost, so they are summed before they meet it.
     held = held.groupBy(*group, "sku_id", "fscldt_id").agg(exact_sum("onhand_units", "units", scale=MEASURE_SCALE))
