@@ -1,20 +1,18 @@
 """The weekly sales aggregate kept current while staged lines stream in.
 
-A stateful aggregation keeps running totals per (site, SKU, week, substate,
-type) in the state store, with no watermark, so a line dated in an old week
-still updates that week whenever it arrives.  Each micro-batch's updated
-groups (full running totals) replace the same groups of the published
-aggregate in one commit that writes only their weeks; replaying an epoch after a restart applies
-the same totals again, so nothing is double counted.
+Totals are sums, so each micro-batch adds its own weekly sums to the published
+totals of the weeks that its lines touch, however old they are, in one commit that
+writes only those weeks.  Nothing but the published aggregate holds totals, so memory
+doesn't grow with it.  The commit also records the micro-batch, so one that is
+replayed after a restart isn't counted again.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from tillroll.operators.aggregates import REQUIRED_GRAIN, cast_ids, exact_sum
+from tillroll.operators.aggregates import MEASURE_SCALE, affected_weeks, exact_sum, weekly_sales
 from tillroll.operators.cleaning import staged_lines
 from tillroll.plans.store import Store, Table
 from tillroll.session import ensure_utc
@@ -44,6 +42,27 @@ def merge_groups(current: DataFrame, updated: DataFrame) -> DataFrame:
     return kept.unionByName(updated)
 
 
+def add_to_totals(store: Store, lines: DataFrame, calendar: DataFrame, stream: str, epoch: int) -> bool:
+    """Add a micro-batch's staged lines to the totals of their weeks; False, and no change, if that was done before.
+
+    Epoch 0 starts the totals anew, as a stream without a checkpoint reads all files again.
+    """
+    done = f"stream {stream} epoch {epoch}"
+    if store.committed(done):
+        return False
+    totals = weekly_sales(lines, calendar)
+    if epoch == 0:
+        change = store.write(AGGREGATE, totals, None)
+    else:
+        # There are at most 53 weeks for each year.
+        weeks = [r[0] for r in affected_weeks(lines, calendar).collect()]
+        both = store.read(AGGREGATE, weeks).unionByName(totals)
+        sums = [exact_sum(t, t, scale=MEASURE_SCALE) for t in TOTALS]
+        change = store.write(AGGREGATE, both.groupBy(*WEEKLY_SALES_GRAIN).agg(*sums), weeks)
+    # Only the newest epoch can be replayed.
+    return store.commit(change, commit_id=done, only_id=True)
+
+
 def weekly_sales_stream(
     spark: SparkSession,
     source_dir: str,
@@ -56,27 +75,13 @@ def weekly_sales_stream(
 ):
     """Start the stream keeping the weekly aggregate under ``table_root`` current; returns the query."""
     ensure_utc(spark)
-    lines = staged_lines(spark.readStream.schema(schema).option("maxFilesPerTrigger", files_per_batch).parquet(source_dir))
-    cal = calendar.select("fscldt_id", "fsclwk_id").filter(F.col("fscldt_id").isNotNull())
-    dated = lines.join(cal, "fscldt_id").filter(" AND ".join(f"{c} IS NOT NULL" for c in REQUIRED_GRAIN))
-    totals = dated.groupBy(*WEEKLY_SALES_GRAIN).agg(*[exact_sum(m, f"total_{m}") for m in SALES_MEASURES])
+    lines = spark.readStream.schema(schema).option("maxFilesPerTrigger", files_per_batch).parquet(source_dir)
 
     def publish_batch(batch: DataFrame, epoch_id: int) -> None:
-        # The state store's output is used twice; keep it instead of computing it again.
-        updated = cast_ids(batch).select(*WEEKLY_SALES_GRAIN, *TOTALS).persist()
-        try:
-            weeks = [r[0] for r in updated.select("fsclwk_id").distinct().collect()]
-            store = streamed_store(spark, table_root)
-            merged = merge_groups(store.read(AGGREGATE, weeks), updated)
-            store.commit(store.write(AGGREGATE, merged, weeks))
-        finally:
-            updated.unpersist()
-
-    writer = (
-        totals.writeStream.outputMode("update")
-        .foreachBatch(publish_batch)
-        .option("checkpointLocation", checkpoint)
-    )
+        stream = spark.sparkContext.getLocalProperty("sql.streaming.queryId")
+        add_to_totals(streamed_store(spark, table_root), staged_lines(batch), calendar, stream, epoch_id)
+
+    writer = lines.writeStream.foreachBatch(publish_batch).option("checkpointLocation", checkpoint)
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="10 seconds")
     return writer.start()
 
