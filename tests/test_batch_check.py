@@ -41,3 +41,9 @@ def test_audits_of_each_batch_add_up_to_an_audit_of_all(spark, sf0001, scratch_d
         found |= {f"{r.order_id}|{r.line_id}": r.n for r in record.repeated_keys(batch).collect()}
         record.add(batch, str(n))
     assert found == {r.key_value: r.n for r in duplicate_keys(batches[0].union(batches[1]), FACT_TRANSACTIONS).collect()}
+
+
+def test_lines_are_recorded_where_they_lie(spark, sf0001, scratch_dir):
+    record = StagedRecord(spark, scratch_dir)
+    record.add(clean_transactions(read_table(spark, sf0001, "fact_transactions").repartition(3)), "history")
+    assert record.store.file_count("staged_lines") == 3

@@ -17,8 +17,9 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillroll.llm.groups import stored, with_hint
+from tillroll.llm.groups import stored
 from tillroll.llm.texts import text_function
+from tillroll.operators.joins import with_hint
 from tillroll.session import new_work_dir, read_table
 
 MIN_CHARS = 20

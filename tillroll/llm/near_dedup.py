@@ -22,8 +22,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillroll.llm.components import connected_components
-from tillroll.llm.groups import KEY, compare, in_blocks, lowest_reachable, possibly_named, shared_counts, stored
+from tillroll.llm.groups import KEY, compare, in_blocks, lowest_reachable, shared_counts, stored
 from tillroll.llm.texts import mix, text_function, window_hashes, word_hashes
+from tillroll.operators.joins import possibly_named
 from tillroll.session import new_work_dir, read_table
 
 

@@ -15,8 +15,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillroll.llm.groups import possibly_named
 from tillroll.llm.texts import text_function, window_hashes, word_hashes
+from tillroll.operators.joins import possibly_named
 from tillroll.session import read_table
 
 BUCKET_BITS = 16
