@@ -47,3 +47,10 @@ def test_lines_are_recorded_where_they_lie(spark, sf0001, scratch_dir):
     record = StagedRecord(spark, scratch_dir)
     record.add(clean_transactions(read_table(spark, sf0001, "fact_transactions").repartition(3)), "history")
     assert record.store.file_count("staged_lines") == 3
+
+
+def test_an_audit_shuffles_only_orders_that_may_be_in_the_batch(spark, sf0001, scratch_dir, capsys):
+    record, batch = StagedRecord(spark, scratch_dir), clean_transactions(read_table(spark, sf0001, "transactions_batch"))
+    record.add(batch, "b")
+    record.repeated_keys(batch.limit(5)).explain()
+    assert "bitmap_construct_agg" in capsys.readouterr().out
