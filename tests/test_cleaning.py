@@ -111,3 +111,14 @@ def test_upsert_writes_only_weeks_with_replaced_lines(spark, tmp_path):
     nothing = spark.createDataFrame([], columns)
     cleaning.upsert_by_key(store, nothing, ("order_id", "line_id"))
     assert store.read("lines").count() == 6
+
+
+def test_upsert_joins_only_doubtful_lines_with_the_batch(spark, tmp_path, monkeypatch, capsys):
+    lines = spark.createDataFrame([(k, 1, 20240101) for k in range(2000)], "order_id long, line_id int, fscldt_id long")
+    store = cleaning.staging_store(spark, str(tmp_path), lines)
+    store.commit(store.write("lines", lines.withColumn("business_week", business_week("fscldt_id"))))
+    write = store.write
+    monkeypatch.setattr(store, "write", lambda table, rows, *replaced: rows.explain() or write(table, rows, *replaced))
+    cleaning.upsert_by_key(store, lines.filter("order_id = 7"), ("order_id", "line_id"))
+    assert "bitmap_construct_agg" in capsys.readouterr().out
+    assert store.read("lines").count() == 2000

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from tillroll.functions.dates import business_week, day_key_to_date
 from tillroll.functions.timestamps import parse_posting_time
 from tillroll.operators.cleaning import all_not_null, clean_table, clean_transactions as clean_lines, drop_null_keys
+from tillroll.operators.joins import possibly_named, with_hint
 from tillroll.plans.jobs import side_by_side
 from tillroll.plans.store import Store, Table
 from tillroll.session import ensure_utc, new_work_dir, read_table
@@ -210,9 +211,13 @@ def upsert_by_key(store: Store, batch: DataFrame, keys: tuple[str, ...]) -> None
     batch gain files, and all changes count at once.  A rerun changes no row.
     """
     batch_keys = batch.select(*keys).distinct()
-    replaced = store.read("lines").join(batch_keys, list(keys), "left_semi")
+    first_keys = batch_keys.select(keys[0]).distinct()
+    replaced = possibly_named(store.read("lines"), keys[0], first_keys).join(batch_keys, list(keys), "left_semi")
     weeks = [week for (week,) in replaced.select("business_week").distinct().collect()]
-    kept = store.read("lines", weeks).join(batch_keys, list(keys), "left_anti")
+    # Most staged rows are clearly not in the batch, so only the others meet its keys.
+    staged = with_hint(store.read("lines", weeks), keys[0], first_keys, "__doubtful")
+    doubtful = staged.filter("__doubtful").join(batch_keys, list(keys), "left_anti")
+    kept = staged.filter("NOT __doubtful").unionByName(doubtful).drop("__doubtful")
     store.commit(store.write("lines", kept.unionByName(batch.withColumn("business_week", business_week("fscldt_id"))), weeks))
 
 
