@@ -115,3 +115,27 @@ def test_a_stopped_upkeep_loses_nothing(spark, calendar, warehouse, monkeypatch)
     assert_same_rows(spark_rows(reopened.staged_lines()), staged)
     reopened.maintain(dt.datetime.now())
     assert_same_rows(spark_rows(reopened.staged_lines()), staged)
+
+
+def test_loads_and_upkeep_do_not_rewrite_a_large_history(spark, scratch_dir, calendar):
+    warehouse = SalesWarehouse(spark, f"{scratch_dir}/large", "default.large_test")
+    lines = spark.range(20_000).selectExpr(
+        "id AS order_id", "1 AS line_id", "'Sale' AS type", "'2024-01-01T09:00:00' AS dt", "id % 7 AS pos_site_id", "id AS sku_id", "20240101L AS fscldt_id",
+        "1L AS price_substate_id", "1.00BD AS sales_units", "2.00BD AS sales_dollars", "0.00BD AS discount_dollars", "NULL AS original_order_id", "NULL AS original_line_id",
+    )
+    warehouse.load_history(lines, calendar)
+    [history] = warehouse.store.state()["tables"]["weekly_sales"]["1"]
+    for k in range(3):
+        warehouse.load(lines.where(f"order_id BETWEEN {k} AND {k + 1}"), calendar, f"f{k}")
+    versions = warehouse.store.state()["tables"]["weekly_sales"]["1"]
+    added = warehouse.store._rows("weekly_sales", [warehouse.store._folder("weekly_sales", v, "1") for v in versions if v != history])
+    assert history in versions and added.count() == 4
+    want = spark_rows(weekly_sales(staged_lines(warehouse.staged_lines()), calendar))
+    assert_same_rows(spark_rows(warehouse.weekly_sales().drop("last_file")), want)
+    assert_same_rows(spark_rows(warehouse.store.read("weekly_sales")), want)
+    staged = spark_rows(warehouse.staged_lines())
+    warehouse.maintain(dt.datetime.now())
+    tables = warehouse.store.state()["tables"]
+    assert all(len(v) == 2 for name in ("weekly_sales", "staged_lines") for v in tables[name].values()) and history in tables["weekly_sales"]["1"]
+    assert_same_rows(spark_rows(warehouse.weekly_sales().drop("last_file")), want)
+    assert_same_rows(spark_rows(warehouse.staged_lines()), staged)

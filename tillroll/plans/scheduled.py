@@ -14,17 +14,17 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillroll.functions.dates import business_week
-from tillroll.operators.aggregates import affected_weeks, exact_sum, weekly_sales as weekly_sales_of
+from tillroll.operators.aggregates import affected_weeks, weekly_sales as weekly_sales_of
 from tillroll.operators.cleaning import clean_transactions
 from tillroll.plans.store import Store, Table
 from tillroll.plans.warehouse import REJECT_COLUMNS, rejects_of, split_too_long
 from tillroll.plans.weekly import WEEKLY_SALES_COLUMNS, WEEKLY_SALES_SCHEMA, staged_table, utc_now
 from tillroll.session import ensure_utc, utc_literal
 from tillroll.sources.landed import TRANSACTION_FILE_GLOB, ingest_transaction_lines, list_files, read_lines
-from tillroll.specs import FACT_TRANSACTIONS, SALES_MEASURES, WEEKLY_SALES_GRAIN
+from tillroll.specs import FACT_TRANSACTIONS, SALES_MEASURES
 
 STAGED = staged_table("timestamp_ntz")
-TOTALS = Table("weekly_sales", WEEKLY_SALES_SCHEMA, "fsclwk_id")
+TOTALS = Table("weekly_sales", WEEKLY_SALES_SCHEMA, "fsclwk_id", sums=tuple(f"total_{m}" for m in SALES_MEASURES))
 REJECTS = Table("rejects", f"{REJECT_COLUMNS}, load_year int", "load_year")
 LOADS = Table("loads", "file_name string, weeks array<bigint>, loaded_at timestamp_ntz, load_year int", "load_year")
 HISTORY = "opening history"
@@ -67,8 +67,8 @@ class SalesWarehouse:
     def load(self, lines: DataFrame, calendar: DataFrame, file_name: str | None = None) -> bool:
         """Stage ``lines`` and add them to the totals of the weeks they touch; False if that file was loaded before.
 
-        Totals are sums, so the new ones are the stored totals plus those of the
-        new lines: neither older lines nor other weeks are read.
+        The sums of the new lines are stored beside the older ones, and readers add them up.
+        So a load neither reads older lines nor rewrites the bulk of the totals.
         """
         load_id = file_name or HISTORY
         if self.store.committed(load_id):
@@ -81,13 +81,12 @@ class SalesWarehouse:
         staged = self.store.rows_of(staging)
         # There are at most 53 weeks for each year.
         weeks = sorted(r[0] for r in affected_weeks(staged, calendar).collect())
-        both = self.store.read(TOTALS.name, weeks).unionByName(weekly_sales_of(staged, calendar))
-        totals = both.groupBy(*WEEKLY_SALES_GRAIN).agg(*[exact_sum(f"total_{m}", f"total_{m}") for m in SALES_MEASURES])
+        totals = weekly_sales_of(staged, calendar).select(*WEEKLY_SALES_COLUMNS)
         entry = self.spark.range(1).select(
             F.lit(file_name).cast("string").alias("file_name"), F.array(*map(F.lit, weeks)).cast("array<bigint>").alias("weeks"),
             utc_literal(at).alias("loaded_at"), F.lit(at.year).alias("load_year"),
         )
-        changes = [rejects, staging, self.store.write(TOTALS.name, totals.select(*WEEKLY_SALES_COLUMNS), weeks), self.store.write(LOADS.name, entry)]
+        changes = [rejects, staging, self.store.add(TOTALS.name, totals, weeks), self.store.write(LOADS.name, entry)]
         self.store.commit(*changes, commit_id=load_id)
         self._point_view()
         return True
