@@ -49,18 +49,29 @@ def _positions(keys: list[bytes], bits: int) -> np.ndarray:
     return (h[:, :1] + steps * (h[:, 1:] | np.uint64(1))) >> np.uint64(64 - bits)
 
 
+def _has(bitmap: np.ndarray, at: np.ndarray) -> np.ndarray:
+    """For each key whether all its positions are set."""
+    return (bitmap[at >> np.uint64(3)] >> (7 - (at & np.uint64(7))).astype(np.uint8) & 1).all(axis=1)
+
+
+def _set(bitmap: np.ndarray, at: np.ndarray) -> None:
+    at = at.ravel()
+    np.bitwise_or.at(bitmap, (at >> np.uint64(3)).astype(np.intp), np.uint8(128) >> (at & np.uint64(7)).astype(np.uint8))
+
+
 def _fill(bits: int):
     def fill(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        once, twice = np.zeros(1 << bits, dtype=bool), np.zeros(1 << bits, dtype=bool)
+        # Eight positions to a byte, as every task has filters of its own.
+        once, twice = np.zeros(1 << (bits - 3), dtype=np.uint8), np.zeros(1 << (bits - 3), dtype=np.uint8)
         for batch in batches:
-            keys = sorted(k for text in batch.column(0).to_pylist() for k in _keys(text))
+            keys = sorted(k for text in batch.column(0) for k in _keys(text.as_py()))
             if not keys:
                 continue
             at = _positions(keys, bits)
             repeat = np.array([False, *(a == b for a, b in zip(keys, keys[1:]))])
-            twice[at[repeat | once[at].all(axis=1)]] = True
-            once[at] = True
-        yield from _segments(np.packbits(once), np.packbits(twice))
+            _set(twice, at[repeat | _has(once, at)])
+            _set(once, at)
+        yield from _segments(once, twice)
 
     return fill
 
@@ -103,13 +114,12 @@ def _suspects(shared, bits: int):
         twice = np.frombuffer(shared.value, np.uint8)
         for batch in batches:
             ids, keys = [], []
-            for doc_id, text in zip(batch.column(0).to_pylist(), batch.column(1).to_pylist()):
-                own = _keys(text)
+            for doc_id, text in zip(batch.column(0).to_pylist(), batch.column(1)):
+                own = _keys(text.as_py())
                 ids += [doc_id] * len(own)
                 keys += own
             if keys:
-                at = _positions(keys, bits)
-                hit = (twice[at >> np.uint64(3)] >> (7 - (at & np.uint64(7))).astype(np.uint8) & 1).all(axis=1)
+                hit = _has(twice, _positions(keys, bits))
                 found = pa.RecordBatch.from_arrays([pa.array(ids, pa.int64()), pa.array(keys, pa.binary())], names=["doc_id", "key"])
                 yield found.filter(pa.array(hit))
 
