@@ -2,6 +2,7 @@ from __future__ import annotations
 
 import datetime as dt
 import os
+import threading
 from decimal import Decimal
 
 import pytest
@@ -11,6 +12,7 @@ from rowcheck import assert_same_rows, duck_rows, spark_rows
 
 from tillroll.operators.cleaning import staged_lines
 from tillroll.plans import weekly
+from tillroll.plans.store import Store
 from tillroll.session import read_table
 
 TOTALS = ["pos_site_id", "sku_id", "fsclwk_id", "price_substate_id", "type",
@@ -147,3 +149,18 @@ def test_creating_the_table_again_leaves_its_rows(spark, scratch_dir):
     spark.sql("CREATE OR REPLACE VIEW default.mview_test_kept AS SELECT 1 AS pos_site_id")
     weekly.WeeklySalesTable(spark, f"{scratch_dir}/new", view="default.mview_test_kept").create_if_absent()
     assert spark.table("default.mview_test_kept").count() == 1
+
+
+def test_backfill_writes_weeks_at_the_same_time(spark, small, monkeypatch):
+    table, calendar, _ = small
+    both = threading.Barrier(3, timeout=60)
+    write = Store.write
+
+    def wait_for_others(self, name, *args):
+        if name == "weekly_sales":
+            both.wait()
+        return write(self, name, *args)
+
+    monkeypatch.setattr(Store, "write", wait_for_others)
+    assert sorted(r.fsclwk_id for r in weekly.backfill_weeks(table, calendar).collect()) == [1, 2, 3]
+    assert table.store.state()["ids"][-3:] == ["week 1", "week 2", "week 3"]
