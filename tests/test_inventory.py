@@ -7,6 +7,7 @@ from decimal import Decimal
 import pytest
 from rowcheck import assert_same_rows, duck_rows, spark_rows
 
+from tillroll.operators import joins
 from tillroll.plans import inventory, planning
 
 INVENTORY = "fscldt_id long, loc long, sku_id long, code_id string, onhand_units decimal(10,2)"
@@ -67,3 +68,11 @@ def test_costs_are_carried_forward(spark):
     costs = [(2, 7, Decimal("1.5")), (3, 7, None), (4, 7, Decimal(9))]
     costs = spark.createDataFrame(costs, "fscldt_id long, sku_id long, average_unit_landedcost decimal(10,4)")
     assert sorted(map(tuple, planning.carry_costs_forward(days, costs).collect())) == [(1, 7, None, None), (3, 7, Decimal("1.5"), 2), (3, 8, None, None)]
+
+
+def test_tasks_hold_no_more_stock_rows_as_the_table_grows(spark, monkeypatch):
+    monkeypatch.setattr(joins, "ROWS_HELD", 10)
+    statuses = spark.createDataFrame([("OH", "AVL")], "code_id string, bckt_id string")
+    stock = spark.range(400).selectExpr("id % 3 AS fscldt_id", "id AS loc", "id % 7 AS sku_id", "string(id % 5) AS code_id", "CAST(id % 9 AS DECIMAL(10,2)) AS onhand_units")
+    plan = inventory.stock_by_day(stock, statuses)._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("Exchange hashpartitioning(loc") == plan.count(", 40), REPARTITION_BY_NUM") == 1

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from tillroll.operators.aggregates import MEASURE_SCALE, TOTAL_TYPE, exact_sum
 from tillroll.operators.cleaning import all_not_null, staged_lines
+from tillroll.operators.joins import met_by
 from tillroll.plans.planning import carry_costs_forward
 from tillroll.plans.reports import LINES_SQL
 from tillroll.session import read_table
@@ -123,12 +124,14 @@ def stock_by_day(inventory: DataFrame, statuses: DataFrame, sales: DataFrame | N
     stock's in one grouping, and days without stock rows drop.
     """
     sellable = statuses.filter(F.col("bckt_id") == SELLABLE).select("code_id", F.lit(True).alias("sellable")).distinct()
-    units = F.when(F.col("sellable"), F.col("onhand_units")).otherwise(0)
-    rows = inventory.select(*PAIR, "fscldt_id", "code_id", "onhand_units").distinct().join(sellable, "code_id", "left")
-    rows = rows.select(*PAIR, "fscldt_id", units.cast("decimal(10,2)").alias("units"), units.isNotNull().alias("known"), F.lit(None).cast(TOTAL_TYPE).alias("sold"))
+    rows = inventory.select(*PAIR, "fscldt_id", "code_id", "onhand_units", F.lit(True).alias("counted"), F.lit(None).cast(TOTAL_TYPE).alias("sold"))
     if sales is not None:
         rows = rows.unionByName(sales, allowMissingColumns=True)
-    days = rows.repartition(*PAIR).groupBy(*PAIR, "fscldt_id").agg(
+    # Parquet packs very many stock rows into one task's part of a file, so they meet before any are grouped.
+    rows = met_by(rows, PAIR, inventory.count()).distinct().join(F.broadcast(sellable), "code_id", "left")
+    units = F.when(F.col("sellable"), F.col("onhand_units")).otherwise(0)
+    rows = rows.select(*PAIR, "fscldt_id", units.cast("decimal(10,2)").alias("units"), F.when(F.col("counted"), units.isNotNull()).alias("known"), "sold")
+    days = rows.groupBy(*PAIR, "fscldt_id").agg(
         exact_sum("units", "stock", scale=MEASURE_SCALE), F.bool_and("known").alias("known"), F.coalesce(F.sum("sold"), F.lit(0)).cast(TOTAL_TYPE).alias("sold")
     )
     return days.filter("known").drop("known")
