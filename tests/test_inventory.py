@@ -76,3 +76,13 @@ def test_tasks_hold_no_more_stock_rows_as_the_table_grows(spark, monkeypatch):
     stock = spark.range(400).selectExpr("id % 3 AS fscldt_id", "id AS loc", "id % 7 AS sku_id", "string(id % 5) AS code_id", "CAST(id % 9 AS DECIMAL(10,2)) AS onhand_units")
     plan = inventory.stock_by_day(stock, statuses)._jdf.queryExecution().executedPlan().toString()
     assert plan.count("Exchange hashpartitioning(loc") == plan.count(", 40), REPARTITION_BY_NUM") == 1
+
+
+def test_stock_and_sales_are_shuffled_once_by_pair(spark, capsys):
+    statuses = spark.createDataFrame([("OH", "AVL")], "code_id string, bckt_id string")
+    stock = spark.range(9).selectExpr("20250101L AS fscldt_id", "id AS loc", "7L AS sku_id", "'OH' AS code_id", "1.00BD AS onhand_units")
+    sales = spark.range(9).selectExpr("id AS loc", "7L AS sku_id", "20250101L AS fscldt_id", "CAST(id AS DECIMAL(18,2)) AS sold")
+    days = inventory.stock_by_day(stock, statuses, sales)
+    assert sorted((r.loc, r.stock, r.sold) for r in days.collect()) == [(k, 1, k) for k in range(9)]
+    days.explain()
+    assert capsys.readouterr().out.split("Initial Plan")[0].count("Exchange hashpartitioning(loc") == 1
