@@ -8,6 +8,7 @@ import re
 from rowcheck import assert_same_rows, duck_rows, spark_rows
 
 from tillroll.functions.dates import business_week
+from tillroll.operators import joins
 from tillroll.plans import cleaning
 from tillroll.session import read_table
 from tillroll.sources.extracts import extract_path
@@ -41,6 +42,14 @@ def test_dedupe_matches_duckdb_sql(spark, sf001):
     assert_same_rows(spark_rows(df), duck_rows(sf001, cleaning.DEDUPE_TRANSACTIONS_SQL))
 
 
+def test_tasks_hold_no_more_lines_as_the_table_grows(spark, monkeypatch):
+    monkeypatch.setattr(joins, "ROWS_HELD", 10)
+    found = cleaning.dedupe(spark.range(400).selectExpr("id % 200 AS a", "string(id % 2) AS b", "nullif(id % 2, 1) AS c"))
+    plan = found._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("Exchange hashpartitioning") == plan.count(", 40), REPARTITION_BY_NUM") == 1
+    assert found.where("n_copies = 2").count() == found.count() == 200
+
+
 def test_preview_matches_duckdb_sql(spark, sf001):
     df = cleaning.preview_transactions(spark, sf001)
     assert_same_rows(spark_rows(df), duck_rows(sf001, cleaning.PREVIEW_TRANSACTIONS_SQL))

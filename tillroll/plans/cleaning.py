@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from tillroll.functions.dates import business_week, day_key_to_date
 from tillroll.functions.timestamps import parse_posting_time
 from tillroll.operators.cleaning import all_not_null, clean_table, clean_transactions as clean_lines, drop_null_keys
-from tillroll.operators.joins import possibly_named, with_hint
+from tillroll.operators.joins import met_by, possibly_named, with_hint
 from tillroll.plans.jobs import side_by_side
 from tillroll.plans.store import Store, Table
 from tillroll.session import ensure_utc, new_work_dir, read_table
@@ -134,10 +134,10 @@ def normalize_timestamp(spark: SparkSession, data_dir: str) -> DataFrame:
 def dedupe(df: DataFrame) -> DataFrame:
     """One row per distinct row (NULL equal to NULL) with ``n_copies``.
 
-    Partial aggregation runs map-side, so even a row copied a million times
-    reaches the shuffle as one row per task.
+    Few rows have copies, so grouping them before the shuffle would only hold a
+    whole part of a file in memory.  Copies meet first, in tasks of bounded size.
     """
-    return df.groupBy(*df.columns).agg(F.count(F.lit(1)).alias("n_copies"))
+    return met_by(df, df.columns, df.count()).groupBy(*df.columns).agg(F.count(F.lit(1)).alias("n_copies"))
 
 
 def dedupe_transactions(spark: SparkSession, data_dir: str) -> DataFrame:
