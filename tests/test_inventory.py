@@ -86,3 +86,23 @@ def test_stock_and_sales_are_shuffled_once_by_pair(spark, capsys):
     assert sorted((r.loc, r.stock, r.sold) for r in days.collect()) == [(k, 1, k) for k in range(9)]
     days.explain()
     assert capsys.readouterr().out.split("Initial Plan")[0].count("Exchange hashpartitioning(loc") == 1
+
+
+def test_sales_lines_count_as_rows_of_a_task_and_equal_ones_add_up(spark, monkeypatch):
+    monkeypatch.setattr("tillroll.operators.joins.ROWS_HELD", 10)
+    statuses = spark.createDataFrame([("OH", "AVL")], "code_id string, bckt_id string")
+    stock = spark.range(100).selectExpr("20250101L AS fscldt_id", "id AS loc", "7L AS sku_id", "'OH' AS code_id", "1.00BD AS onhand_units")
+    sales = spark.range(300).selectExpr("id % 100 AS loc", "7L AS sku_id", "20250101L AS fscldt_id", "CAST(2 AS DECIMAL(10,2)) AS sold")
+    days = inventory.stock_by_day(stock, statuses, sales)
+    assert [(r.stock, r.sold) for r in days.collect()] == [(1, 6)] * 100
+    assert ", 40), REPARTITION_BY_NUM" in days._jdf.queryExecution().executedPlan().toString()
+
+
+def test_a_large_table_is_dealt_out_to_few_tasks_first(spark, monkeypatch):
+    monkeypatch.setattr("tillroll.operators.joins.ROWS_HELD", 2)
+    statuses = spark.createDataFrame([("OH", "AVL")], "code_id string, bckt_id string")
+    stock = spark.range(500).selectExpr("20250101L AS fscldt_id", "id AS loc", "7L AS sku_id", "'OH' AS code_id", "1.00BD AS onhand_units")
+    days = inventory.stock_by_day(stock, statuses)
+    plan = days._jdf.queryExecution().executedPlan().toString()
+    assert plan.index(", 250), REPARTITION_BY_NUM") < plan.index(", 200), REPARTITION_BY_NUM")
+    assert sorted(r.loc for r in days.collect()) == list(range(500))

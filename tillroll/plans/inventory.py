@@ -120,15 +120,17 @@ def stock_by_day(inventory: DataFrame, statuses: DataFrame, sales: DataFrame | N
 
     Rows delivered twice count once.  A day with only unsellable units has a
     stock of 0; a day with a sellable row without units is unknown and left
-    out.  ``sales`` holds (loc, sku_id, fscldt_id, sold); its rows join the
-    stock's in one grouping, and days without stock rows drop.
+    out.  ``sales`` holds (loc, sku_id, fscldt_id, sold), with any number of
+    rows a day; they join the stock's in one grouping, and days without stock
+    rows drop.
     """
     sellable = statuses.filter(F.col("bckt_id") == SELLABLE).select("code_id", F.lit(True).alias("sellable")).distinct()
     rows = inventory.select(*PAIR, "fscldt_id", "code_id", "onhand_units", F.lit(True).alias("counted"), F.lit(None).cast(TOTAL_TYPE).alias("sold"))
     if sales is not None:
         rows = rows.unionByName(sales, allowMissingColumns=True)
     # Parquet packs very many stock rows into one task's part of a file, so they meet before any are grouped.
-    rows = met_by(rows, PAIR, inventory.count()).distinct().join(F.broadcast(sellable), "code_id", "left")
+    once = met_by(rows, PAIR, rows.count()).groupBy(*PAIR, "fscldt_id", "code_id", "onhand_units", "counted")
+    rows = once.agg(exact_sum("sold", "sold", scale=MEASURE_SCALE)).join(F.broadcast(sellable), "code_id", "left")
     units = F.when(F.col("sellable"), F.col("onhand_units")).otherwise(0)
     rows = rows.select(*PAIR, "fscldt_id", units.cast("decimal(10,2)").alias("units"), F.when(F.col("counted"), units.isNotNull()).alias("known"), "sold")
     days = rows.groupBy(*PAIR, "fscldt_id").agg(
@@ -153,7 +155,7 @@ def stockout_spells(spark: SparkSession, data_dir: str) -> DataFrame:
     Lost units are the days out times the pair's mean sales on days with stock.
     """
     stores = _locations(spark, data_dir, STORE).select("loc")
-    sales = _sales(spark, data_dir).groupBy(*PAIR, "fscldt_id").agg(exact_sum("sales_units", "sold", scale=MEASURE_SCALE))
+    sales = _sales(spark, data_dir).select(*PAIR, "fscldt_id", F.col("sales_units").alias("sold"))
     inventory = read_table(spark, data_dir, "fact_inventory").join(stores, "loc", "left_semi")
     days = stock_by_day(inventory, read_table(spark, data_dir, "hier_invstatus"), sales.join(stores, "loc", "left_semi"))
     pair = Window.partitionBy(*PAIR)
