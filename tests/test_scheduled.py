@@ -69,6 +69,24 @@ def test_a_run_without_new_files_writes_nothing(spark, scratch_dir, calendar, wa
     assert files(warehouse.store.root) == before
 
 
+def test_lines_of_a_file_are_kept_while_they_are_loaded(spark, scratch_dir, calendar, warehouse, monkeypatch):
+    land(f"{scratch_dir}/landing", "a", line(2, 20240102, "5.00"))
+    load, loaded = warehouse.load, []
+    monkeypatch.setattr(warehouse, "load", lambda lines, *more: loaded.append((lines, lines.is_cached)) or load(lines, *more))
+    warehouse.load_new_files(f"{scratch_dir}/landing", calendar)
+    [(lines, kept)] = loaded
+    assert kept and not lines.is_cached
+
+
+def test_only_totals_that_a_load_added_to_are_summed_again(spark, scratch_dir, calendar, warehouse):
+    land(f"{scratch_dir}/landing", "a", line(2, 20240101, "5.00"))
+    warehouse.load_new_files(f"{scratch_dir}/landing", calendar)
+    whole, summed = warehouse.store.rows_sql("weekly_sales").split(" UNION ALL ")
+    assert "GROUP BY" not in whole and "GROUP BY" in summed
+    assert {r.fsclwk_id for r in spark.sql(whole).collect()} == {2, 3} and {r.fsclwk_id for r in spark.sql(summed).collect()} == {1}
+    assert_same_rows(spark_rows(warehouse.weekly_sales().drop("last_file")), spark_rows(weekly_sales(staged_lines(warehouse.staged_lines()), calendar)))
+
+
 def test_a_load_stopped_before_its_last_step_is_done_again(spark, scratch_dir, calendar, warehouse, monkeypatch):
     landing = f"{scratch_dir}/landing"
     land(landing, "a", line(2, 20240102, "5.00"))

@@ -10,6 +10,7 @@ from __future__ import annotations
 
 import datetime as _dt
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -100,7 +101,13 @@ class SalesWarehouse:
         done = set(self.store.state()["ids"])
         new = [f for f in list_files(self.spark, landing_root, TRANSACTION_FILE_GLOB) if f not in done]
         for name in new:
-            self.load(ingest_transaction_lines(read_lines(self.spark, landing_root, files=[name])), calendar, name)
+            # A load reads its lines more than once.  Kept here, each is split and converted once; a filter on
+            # the unkept ones would split the line again for every check of a field.
+            lines = ingest_transaction_lines(read_lines(self.spark, landing_root, files=[name])).persist(StorageLevel.MEMORY_AND_DISK)
+            try:
+                self.load(lines, calendar, name)
+            finally:
+                lines.unpersist()
         return new
 
     def file_counts(self) -> dict[str, int]:
