@@ -10,6 +10,8 @@ from rowcheck import assert_same_rows, duck_rows, spark_rows
 from tillroll.functions.dates import business_week
 from tillroll.operators import joins
 from tillroll.plans import cleaning
+from tillroll.plans.pipeline import load_landed_extracts
+from tillroll.plans.weekly import utc_now
 from tillroll.session import read_table
 from tillroll.sources.extracts import extract_path
 from tillroll.specs import STAGING_TABLES
@@ -79,6 +81,17 @@ def test_upsert_matches_duckdb_sql(spark, sf001):
     assert_same_rows(spark_rows(df), duck_rows(sf001, cleaning.UPSERT_STAGED_TRANSACTIONS_SQL))
 
 
+def test_the_fill_report_reads_no_extract_again(spark, odd_dir, scratch_dir):
+    for spec in STAGING_TABLES:
+        rows = read_table(spark, odd_dir, spec.name).select(*spec.column_names)
+        rows.write.options(sep="|", header="true", escape='"', compression="gzip").csv(extract_path(scratch_dir, spec))
+    report = load_landed_extracts(spark, scratch_dir, f"{scratch_dir}/warehouse", "fill_report_test", utc_now())
+    assert report.inputFiles() and not [name for name in report.inputFiles() if ".dlm.gz" in name]
+    filled = {(r.table_name, r.column_name): r.filled_values for r in report.collect()}
+    want = duck_rows(odd_dir, "SELECT count(*) FROM fact_transactions WHERE order_id IS NOT NULL AND line_id IS NOT NULL AND nullif(type, '') IS NULL")
+    assert filled["fact_transactions", "type"] == want[0][0] > 0
+
+
 def test_landed_extracts_are_cleaned_into_csv_files(spark, sf001, scratch_dir):
     for spec in STAGING_TABLES:
         rows = read_table(spark, sf001, spec.name).select(*spec.column_names)

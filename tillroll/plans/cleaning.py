@@ -13,6 +13,7 @@ from tillroll.operators.cleaning import all_not_null, clean_table, clean_transac
 from tillroll.operators.joins import met_by, possibly_named, with_hint
 from tillroll.plans.jobs import side_by_side
 from tillroll.plans.store import Store, Table
+from tillroll.plans.warehouse import too_long
 from tillroll.session import ensure_utc, new_work_dir, read_table
 from tillroll.sources.extracts import extract_path, read_cleaned, read_extract, write_cleaned
 from tillroll.specs import FACT_TRANSACTIONS, STAGING_TABLES, TableSpec
@@ -234,21 +235,31 @@ def upsert_staged_transactions(spark: SparkSession, data_dir: str) -> DataFrame:
 def clean_all(spark: SparkSession, tables: dict[str, DataFrame], target_root: str, policy: str = "strings") -> DataFrame:
     """Clean each parsed extract and write it as gzip CSV under ``<target_root>/<table>/``.
 
-    Returns one row per table with ``rows_read`` and ``rows_written``, counted
-    while writing, so each input is read once.  Tables are cleaned side by side.
+    Returns one row per table with ``rows_read`` and ``rows_written``.
+    """
+    rows = [(name, n["rows_read"], n["rows_written"]) for name, n in clean_and_count(spark, tables, target_root, policy).items()]
+    return spark.createDataFrame(rows, "table_name string, rows_read bigint, rows_written bigint")
+
+
+def clean_and_count(spark: SparkSession, tables: dict[str, DataFrame], target_root: str, policy: str = "strings") -> dict[str, dict[str, int]]:
+    """Clean and write tables as :func:`clean_all` does; returns each one's counts.
+
+    They are ``rows_read``, ``rows_written`` and, for each text column that the fill sets, ``filled_<column>``:
+    its missing values in the rows that staging takes.  All are counted while writing, so each input is read
+    once.  Tables are cleaned side by side.
     """
     ensure_utc(spark)
 
     def clean_one(spec: TableSpec) -> dict:
         counts = Observation()
         complete = F.count_if(all_not_null(spec.keys))
-        rows = tables[spec.name].observe(counts, F.count(F.lit(1)).alias("rows_read"), complete.alias("rows_written"))
+        staged = all_not_null(spec.keys) & too_long(spec).isNull()
+        filled = [F.count_if(staged & F.col(c.name).isNull()).alias(f"filled_{c.name}") for c in spec.columns if c.nullable and c.type == "string"]
+        rows = tables[spec.name].observe(counts, F.count(F.lit(1)).alias("rows_read"), complete.alias("rows_written"), *filled)
         write_cleaned(clean_table(rows, spec, policy), target_root, spec.name)
         return counts.get
 
-    counts = side_by_side(spark, {spec.name: partial(clean_one, spec) for spec in STAGING_TABLES})
-    rows = [(name, n["rows_read"], n["rows_written"]) for name, n in counts.items()]
-    return spark.createDataFrame(rows, "table_name string, rows_read bigint, rows_written bigint")
+    return side_by_side(spark, {spec.name: partial(clean_one, spec) for spec in STAGING_TABLES})
 
 
 def read_staging_tables(spark: SparkSession, data_dir: str) -> dict[str, DataFrame]:
@@ -256,10 +267,14 @@ def read_staging_tables(spark: SparkSession, data_dir: str) -> dict[str, DataFra
     return {spec.name: read_table(spark, data_dir, spec.name) for spec in STAGING_TABLES}
 
 
+def read_extracts(spark: SparkSession, landing_root: str) -> dict[str, DataFrame]:
+    """The ten extracts landed as ``<landing_root>/a.b.dlm.gz``, by table name."""
+    return {spec.name: read_extract(spark, extract_path(landing_root, spec), spec) for spec in STAGING_TABLES}
+
+
 def clean_extracts(spark: SparkSession, landing_root: str, target_root: str, policy: str = "strings") -> DataFrame:
     """Clean the ten extracts landed as ``<landing_root>/a.b.dlm.gz`` into gzip CSV under ``target_root``.
 
     Reports rows read and written per table.
     """
-    extracts = {spec.name: read_extract(spark, extract_path(landing_root, spec), spec) for spec in STAGING_TABLES}
-    return clean_all(spark, extracts, target_root, policy)
+    return clean_all(spark, read_extracts(spark, landing_root), target_root, policy)
