@@ -13,7 +13,7 @@ from tillroll.plans import cleaning
 from tillroll.plans.pipeline import load_landed_extracts
 from tillroll.plans.weekly import utc_now
 from tillroll.session import read_table
-from tillroll.sources.extracts import extract_path
+from tillroll.sources.extracts import extract_path, read_cleaned, write_cleaned
 from tillroll.specs import STAGING_TABLES
 
 CLEAN_TYPES = [
@@ -81,6 +81,13 @@ def test_upsert_matches_duckdb_sql(spark, sf001):
     assert_same_rows(spark_rows(df), duck_rows(sf001, cleaning.UPSERT_STAGED_TRANSACTIONS_SQL))
 
 
+def test_a_large_table_is_cleaned_into_files_of_bounded_size(spark, scratch_dir):
+    rows = spark.range(1_000_001, numPartitions=1)
+    path = write_cleaned(rows, scratch_dir, "t")
+    assert len(glob.glob(f"{path}/*.csv.gz")) == 2
+    assert read_cleaned(spark, path, rows.schema).agg({"id": "sum"}).first()[0] == 1_000_000 * 1_000_001 // 2
+
+
 def test_the_fill_report_reads_no_extract_again(spark, odd_dir, scratch_dir):
     for spec in STAGING_TABLES:
         rows = read_table(spark, odd_dir, spec.name).select(*spec.column_names)
