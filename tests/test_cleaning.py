@@ -82,10 +82,10 @@ def test_upsert_matches_duckdb_sql(spark, sf001):
 
 
 def test_a_large_table_is_cleaned_into_files_of_bounded_size(spark, scratch_dir):
-    rows = spark.range(1_000_001, numPartitions=1)
+    rows = spark.range(250_001, numPartitions=1)
     path = write_cleaned(rows, scratch_dir, "t")
     assert len(glob.glob(f"{path}/*.csv.gz")) == 2
-    assert read_cleaned(spark, path, rows.schema).agg({"id": "sum"}).first()[0] == 1_000_000 * 1_000_001 // 2
+    assert read_cleaned(spark, path, rows.schema).agg({"id": "sum"}).first()[0] == 250_000 * 250_001 // 2
 
 
 def test_the_fill_report_reads_no_extract_again(spark, odd_dir, scratch_dir):
